@@ -154,3 +154,13 @@ def lift_marker(df: DataFrame, key: str, value: str, marker: str, status_col: st
         else:
             cols.append(F.col(c))
     return df.select(*cols)
+
+
+def keep_greatest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row per key that is greatest on ``order`` (all descending, nulls lowest), then on the
+    remaining columns. ``max`` over a struct, so it aggregates partially before the shuffle."""
+    keys = list(keys)
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
+    best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
+    return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in [*order, *rest]]).select(*df.columns)
