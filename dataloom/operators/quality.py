@@ -167,11 +167,9 @@ def skew_report(df: DataFrame) -> DataFrame:
 def key_skew(df: DataFrame, key: str, top: int = 10) -> DataFrame:
     """The ``top`` heaviest non-null key values with their rows and share of all rows."""
     from pyspark.sql import Window
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    total = df.agg(F.count(F.lit(1))).scalar()
     per_key = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
     # sort + limit plans as a per-partition top-k merged on one task of at most ``top`` rows each
     heaviest = per_key.orderBy(F.desc("rows"), F.asc(key)).limit(top)
     ranked = heaviest.withColumn("pos", F.row_number().over(Window.orderBy(F.desc("rows"), F.asc(key))))
-    # ``total`` is a single row, so this product adds one column
-    return (ranked.crossJoin(total)
-            .select("pos", key, "rows", (F.col("rows") / F.col("_total")).alias("share")))
+    return ranked.select("pos", key, "rows", (F.col("rows") / total).alias("share"))

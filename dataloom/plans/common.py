@@ -20,9 +20,16 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return load_table(spark, base, name)
 
 
-def distinct_purchases(purchases: DataFrame) -> DataFrame:
-    """One row per txnid; rows sharing a txnid are copies, so any survivor is the same row."""
-    return purchases.dropDuplicates(["txnid"])
+def distinct_purchases(purchases: DataFrame, *cols: str) -> DataFrame:
+    """One row per txnid, optionally projected to ``txnid`` and ``cols`` first.
+
+    Rows sharing a txnid are exact copies, so the distinct rows of any projection that keeps
+    ``txnid`` are one per purchase. Projecting first lets the scan read only those columns, and
+    a distinct over them plans as a hash aggregate that combines copies before the shuffle.
+    """
+    if cols:
+        return purchases.select("txnid", *[c for c in cols if c != "txnid"]).distinct()
+    return purchases.distinct()
 
 
 def purchase_date(dt: Column | None = None) -> Column:
@@ -30,9 +37,11 @@ def purchase_date(dt: Column | None = None) -> Column:
     return F.try_to_date(F.col("dt") if dt is None else dt, PURCHASE_DATE_FORMAT)
 
 
-def dated_purchases(purchases: DataFrame) -> DataFrame:
-    """Distinct purchases with a valid date (as ``purchase_date``)."""
-    return (distinct_purchases(purchases).withColumn("purchase_date", purchase_date())
+def dated_purchases(purchases: DataFrame, *cols: str) -> DataFrame:
+    """Distinct purchases with a valid date (as ``purchase_date``), projected like
+    ``distinct_purchases`` (``dt`` is always kept)."""
+    keep = ("dt", *cols) if cols else ()
+    return (distinct_purchases(purchases, *keep).withColumn("purchase_date", purchase_date())
             .where(F.col("purchase_date").isNotNull()))
 
 

@@ -33,8 +33,8 @@ def _purchases(spark: SparkSession, base: str) -> DataFrame:
     return table(spark, base, "purchases")
 
 
-def _distinct(spark: SparkSession, base: str) -> DataFrame:
-    return distinct_purchases(_purchases(spark, base))
+def _distinct(spark: SparkSession, base: str, *cols: str) -> DataFrame:
+    return distinct_purchases(_purchases(spark, base), *cols)
 
 
 # ---------------------------------------------------------------- totals and segments
@@ -42,7 +42,7 @@ def _distinct(spark: SparkSession, base: str) -> DataFrame:
 def purchase_totals(spark: SparkSession, base: str) -> DataFrame:
     """Whole-table count, total, smallest and largest amount, first and last purchase date."""
     d = purchase_date()
-    return _distinct(spark, base).agg(
+    return _distinct(spark, base, "amt", "dt").agg(
         F.count(F.lit(1)).alias("txns"), F.sum("amt").alias("total_amt"), F.min("amt").alias("min_amt"),
         F.max("amt").alias("max_amt"), F.min(d).alias("first_date"), F.max(d).alias("last_date"))
 
@@ -57,7 +57,7 @@ FROM p
 
 def spend_by_state_category(spark: SparkSession, base: str) -> DataFrame:
     """Count, total, mean, minimum and maximum amount per state and category."""
-    return _distinct(spark, base).groupBy("state", "category").agg(
+    return _distinct(spark, base, "state", "category", "amt").groupBy("state", "category").agg(
         F.count(F.lit(1)).alias("txns"), F.sum("amt").alias("total_amt"), F.avg("amt").alias("avg_amt"),
         F.min("amt").alias("min_amt"), F.max("amt").alias("max_amt"))
 
@@ -83,7 +83,7 @@ FROM purchases GROUP BY state
 
 def category_purchase_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Per category and payment mode: first and last date, mean amount, distinct customers."""
-    return aggregates.segment_metrics(_distinct(spark, base), ["category", "spendby"], purchase_date(), "amt",
+    return aggregates.segment_metrics(_distinct(spark, base, "category", "spendby", "dt", "amt", "custid"), ["category", "spendby"], purchase_date(), "amt",
                                       "custid")
 
 
@@ -105,7 +105,7 @@ PAYMENT_MODE_COUNTS_SQL = "SELECT spendby, CAST(count(*) AS BIGINT) AS txn_rows
 
 def largest_purchases(spark: SparkSession, base: str) -> DataFrame:
     """Every distinct purchase holding the largest amount."""
-    return aggregates.rows_at_max(_distinct(spark, base), "amt").select("txnid", "custid", "amt", "category",
+    return aggregates.rows_at_max(_distinct(spark, base, "custid", "amt", "category", "product"), "amt").select("txnid", "custid", "amt", "category",
                                                                        "product")
 
 
@@ -116,7 +116,7 @@ SELECT txnid, custid, amt, category, product FROM p WHERE amt = (SELECT max(amt)
 
 def amount_summary(spark: SparkSession, base: str) -> DataFrame:
     """Count, mean, sample deviation, minimum, exact quartiles and maximum of amounts."""
-    return aggregates.summarize_columns(_distinct(spark, base), "amt")
+    return aggregates.summarize_columns(_distinct(spark, base, "amt"), "amt")
 
 
 AMOUNT_SUMMARY_SQL = with_ctes("""
@@ -130,7 +130,7 @@ FROM (SELECT amt, row_number() OVER (ORDER BY amt) AS rn, count(*) OVER () AS n
 
 def amount_quartiles_approx(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
     """Approximate quartiles of amounts (rank error about 1 / accuracy) with the exact count."""
-    return aggregates.approx_quartiles(_distinct(spark, base), "amt", accuracy)
+    return aggregates.approx_quartiles(_distinct(spark, base, "amt"), "amt", accuracy)
 
 
 # ---------------------------------------------------------------- business rules
@@ -166,7 +166,7 @@ DEFAULT_FEE_RATE = 0.03
 def category_fee_card(spark: SparkSession, base: str) -> DataFrame:
     """Fee per purchase from the category rate card, default rate elsewhere."""
     card = rules.rate_card(spark, CATEGORY_FEE_RATES)
-    priced = rules.apply_rate_card(_distinct(spark, base).where(F.col("amt").isNotNull()), card, "category", "amt",
+    priced = rules.apply_rate_card(_distinct(spark, base, "category", "amt").where(F.col("amt").isNotNull()), card, "category", "amt",
                                    DEFAULT_FEE_RATE)
     return priced.select("txnid", "category", "amt", "rate", "fee")
 
@@ -184,7 +184,7 @@ DOWN_PAYMENT_SHARE = 0.5
 
 def purchase_instalment_quotes(spark: SparkSession, base: str) -> DataFrame:
     """Interest-free monthly instalment for each tenure and the down payment per purchase."""
-    quotes = rules.quote_instalments(_distinct(spark, base).where(F.col("amt") > 0), "amt", TENURES,
+    quotes = rules.quote_instalments(_distinct(spark, base, "amt").where(F.col("amt") > 0), "amt", TENURES,
                                      DOWN_PAYMENT_SHARE)
     return quotes.select("txnid", "tenure_months", "amt", "instalment", "down_payment")
 
@@ -209,7 +209,7 @@ def sale_margin_outputs(spark: SparkSession, base: str) -> tuple[DataFrame, Data
     zero, so it shows as a loss.
     """
     shares = rules.rate_card(spark, COST_SHARES, rate_col="cost_share")
-    sales = _distinct(spark, base).where(F.col("amt").isNotNull()).join(shares, "category", "left")
+    sales = _distinct(spark, base, "category", "amt").where(F.col("amt").isNotNull()).join(shares, "category", "left")
     share = F.coalesce(F.col("cost_share"), F.lit(DEFAULT_COST_SHARE))
     cost = F.when(F.col("amt") > 0, F.col("amt") * share).otherwise(F.lit(0.0))
     per_sale, per_key = rules.margin_report(sales, cost, F.col("amt"), ["category"], PROMOTE_ABOVE)
@@ -313,7 +313,7 @@ def purchase_sample(spark: SparkSession, base: str, fraction: float = 0.2, seed:
 
 def purchase_sequence_number(spark: SparkSession, base: str) -> DataFrame:
     """Gap-free serial number over all distinct purchases by date (nulls last), then txnid."""
-    df = _distinct(spark, base).select("txnid", purchase_date().alias("purchase_date"))
+    df = _distinct(spark, base, "dt").select("txnid", purchase_date().alias("purchase_date"))
     key = F.unix_date("purchase_date").cast("double") * F.lit(1e12) + F.col("txnid").cast("double")
     return sequence_number(df, [F.col("purchase_date").asc_nulls_last(), F.col("txnid").asc()], out="sno",
                            sort_key=key)
@@ -327,7 +327,7 @@ FROM (SELECT txnid, CAST(try_strptime(dt, '%m-%d-%Y') AS DATE) AS purchase_date
 
 def top_100_purchases(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
     """The ``k`` largest purchases (amount descending, then txnid) with their position."""
-    df = _distinct(spark, base).where(F.col("amt").isNotNull())
+    df = _distinct(spark, base, "custid", "amt").where(F.col("amt").isNotNull())
     top = top_k(df, [F.desc("amt"), F.asc("txnid")], k, pos="pos")
     return top.select("pos", "txnid", "custid", "amt")
 
@@ -340,7 +340,7 @@ SELECT CAST(pos AS INTEGER) AS pos, txnid, custid, amt FROM (
 
 def top3_purchases_per_state(spark: SparkSession, base: str) -> DataFrame:
     """The three largest purchases of each state (partial top-n before the shuffle)."""
-    df = _distinct(spark, base).where(F.col("amt").isNotNull())
+    df = _distinct(spark, base, "state", "amt").where(F.col("amt").isNotNull())
     return top_n_per_group(df, ["state"], [F.desc("amt"), F.asc("txnid")], 3).select("state", "pos", "txnid", "amt")
 
 
@@ -357,7 +357,7 @@ def purchase_amount_ranks(spark: SparkSession, base: str) -> DataFrame:
     Each category is cut into amount ranges by its own quantiles, so a dominant category is
     ranked by many tasks.
     """
-    df = _distinct(spark, base).where(F.col("amt").isNotNull()).select("txnid", "category", "amt")
+    df = _distinct(spark, base, "category", "amt").where(F.col("amt").isNotNull()).select("txnid", "category", "amt")
     return bucketed_ranks(df, ["category"], -F.col("amt"), "amt", [F.desc("amt"), F.asc("txnid")])
 
 
@@ -372,7 +372,7 @@ FROM p WHERE amt IS NOT NULL
 
 def second_highest_amount_per_category(spark: SparkSession, base: str) -> DataFrame:
     """All purchases holding the second highest distinct amount of their category."""
-    df = _distinct(spark, base).where(F.col("amt").isNotNull())
+    df = _distinct(spark, base, "category", "amt").where(F.col("amt").isNotNull())
     return nth_highest(df, ["category"], "amt", 2).select("category", "txnid", "amt")
 
 
@@ -386,7 +386,7 @@ WHERE dr = 2
 # ---------------------------------------------------------------- per-customer sequences
 
 def _customer_dated(spark: SparkSession, base: str) -> DataFrame:
-    return dated_purchases(_purchases(spark, base)).where(F.col("custid").isNotNull())
+    return dated_purchases(_purchases(spark, base), "custid", "amt").where(F.col("custid").isNotNull())
 
 
 def _segments():
@@ -482,7 +482,7 @@ SELECT custid, trend, CAST(count(*) AS BIGINT) AS txns, sum(amt) AS total_amt FR
 def purchase_calendar(spark: SparkSession, base: str, as_of: str = "2024-06-30") -> DataFrame:
     """Calendar attributes, offsets and display text of each dated purchase."""
     d = F.col("purchase_date")
-    df = dated_purchases(_purchases(spark, base))
+    df = dated_purchases(_purchases(spark, base), "amt")
     return df.select("txnid", "purchase_date",
                      *[c.alias(n) for n, c in date_parts(d).items()],
                      *[c.alias(n) for n, c in date_bounds(d, "Sun").items()],
@@ -540,7 +540,7 @@ SELECT CAST(pos AS INTEGER) AS pos, custid, rows, rows / (SELECT count(*) FROM p
 
 def state_category_grid(spark: SparkSession, base: str) -> DataFrame:
     """Every state with every category: purchase count and total, zero where none."""
-    dp = _distinct(spark, base)
+    dp = _distinct(spark, base, "state", "category", "amt")
     states = dp.where(F.col("state").isNotNull()).select("state").distinct()
     categories = dp.where(F.col("category").isNotNull()).select("category").distinct()
     per_pair = dp.groupBy("state", "category").agg(F.count(F.lit(1)).alias("_n"), F.sum("amt").alias("_t"))

@@ -127,7 +127,7 @@ SELECT custprofession, avg(custage) AS avgage FROM c GROUP BY custprofession HAV
 
 def age_amount_correlation(spark: SparkSession, base: str) -> DataFrame:
     """Correlation and covariance of customer age and purchase amount over matched pairs."""
-    pairs = distinct_purchases(table(spark, base, "purchases")).select("custid", "amt").join(
+    pairs = distinct_purchases(table(spark, base, "purchases"), "custid", "amt").select("custid", "amt").join(
         _cleansed(spark, base).select("custid", "custage"), "custid", "inner")
     return aggregates.correlation(pairs, "custage", "amt")
 
@@ -216,7 +216,7 @@ FROM c LEFT JOIN (SELECT DISTINCT custid FROM purchases
 
 def customer_spend(spark: SparkSession, base: str) -> DataFrame:
     """Purchase count and total per cleansed customer, idle customers with count 0."""
-    return aggregates.entity_spend(_cleansed(spark, base), distinct_purchases(table(spark, base, "purchases")),
+    return aggregates.entity_spend(_cleansed(spark, base), distinct_purchases(table(spark, base, "purchases"), "custid", "amt"),
                                    "custid", "amt")
 
 
@@ -248,9 +248,8 @@ def customers_not_in_purchases(spark: SparkSession, base: str) -> DataFrame:
     customers = _cleansed(spark, base).select("custid")
     purchase_ids = table(spark, base, "purchases").select("custid")
     anti = customers.join(purchase_ids.where(F.col("custid").isNotNull()), "custid", "left_anti")
-    has_null = purchase_ids.agg(F.max(F.col("custid").isNull().cast("int")).alias("_has_null"))
-    # ``has_null`` is a single row
-    return anti.crossJoin(has_null).where(F.coalesce(F.col("_has_null"), F.lit(0)) == 0).select("custid")
+    has_null = purchase_ids.agg(F.coalesce(F.max(F.col("custid").isNull().cast("int")), F.lit(0)))
+    return anti.where(has_null.scalar() == 0).select("custid")
 
 
 def customers_not_in_purchases_sql_form(spark: SparkSession, base: str) -> DataFrame:
@@ -266,7 +265,7 @@ SELECT custid FROM c WHERE custid NOT IN (SELECT custid FROM purchases)
 
 def purchases_without_customer(spark: SparkSession, base: str) -> DataFrame:
     """Distinct purchases whose customer id matches no customer row (null ids included)."""
-    return (distinct_purchases(table(spark, base, "purchases"))
+    return (distinct_purchases(table(spark, base, "purchases"), "custid", "dt", "amt")
             .join(table(spark, base, "patrons").select("custid"), "custid", "left_anti")
             .select("txnid", "custid", "dt", "amt"))
 
@@ -280,7 +279,7 @@ WHERE NOT EXISTS (SELECT 1 FROM patrons c WHERE c.custid = p.custid)
 def customer_purchase_full_join(spark: SparkSession, base: str) -> DataFrame:
     """Full outer join of cleansed customers and distinct purchases on customer id."""
     c = _cleansed(spark, base).select(F.col("custid").alias("cust_custid"), "custprofession")
-    p = distinct_purchases(table(spark, base, "purchases")).select(
+    p = distinct_purchases(table(spark, base, "purchases"), "custid", "amt").select(
         "txnid", F.col("custid").alias("txn_custid"), "amt")
     return c.join(p, c["cust_custid"] == p["txn_custid"], "full").select(
         "cust_custid", "custprofession", "txnid", "txn_custid", "amt")
