@@ -559,3 +559,16 @@ LEFT JOIN (SELECT state, category, count(*) AS n, sum(amt) AS t FROM p GROUP BY
   ON a.state = s.state AND a.category = c.category
 """, p=DISTINCT_PURCHASES_SQL)
 
+
+
+def purchase_margin_per_sale(spark: SparkSession, base: str) -> DataFrame:
+    """Per-sale cost, price, profit and the loss and promotion flags of the margin report."""
+    return sale_margin_outputs(spark, base)[0]
+
+
+PURCHASE_MARGIN_PER_SALE_SQL = with_ctes("""
+SELECT txnid, category, cost, amt AS price, amt - cost AS profit, amt - cost < 0 AS is_loss, amt - cost > 20.0 AS promote
+FROM (SELECT *, CASE WHEN amt > 0 THEN amt * CASE category WHEN 'Games' THEN 0.55 WHEN 'Team Sports' THEN 0.70
+                     WHEN 'Water Sports' THEN 0.65 WHEN 'Exercise & Fitness' THEN 0.80 ELSE 0.75 END
+                     ELSE 0.0 END AS cost FROM p WHERE amt IS NOT NULL) t
+""", p=DISTINCT_PURCHASES_SQL)

@@ -152,3 +152,16 @@ SELECT source_file,
        list_sort(list_filter(['stock', 'value', 'incr', 'maxrate'], lambda x: NOT list_contains(h, x))) AS missing
 FROM h
 """
+
+
+def quote_batch_load(spark: SparkSession, base: str) -> DataFrame:
+    """The aligned rows of the stock batch files that carry every expected column (extra
+    columns tolerated)."""
+    return load_valid_batches(table(spark, base, "quote_lines"), allow_extra=True)
+
+
+QUOTE_BATCH_LOAD_SQL = QUOTE_BATCH_UNION_SQL.replace("FROM x\n", """FROM x WHERE source_file IN (
+  SELECT file_name FROM (SELECT file_name, list_distinct(string_split(line, '~')) AS h FROM quote_lines
+                         WHERE starts_with(file_name, 'stockbatch_') AND line_no = 1) r
+  WHERE len(list_filter(['stock', 'value', 'incr', 'maxrate'], lambda c: NOT list_contains(h, c))) = 0)
+""")

@@ -82,3 +82,16 @@ SENSOR_LOST_VALUES_SQL = _TIDY_SQL + """
 SELECT DISTINCT prod_id FROM sensor_readings r WHERE prod_id IS NOT NULL AND prod_id <> ''
   AND NOT EXISTS (SELECT 1 FROM tidy WHERE tidy.prod_id = r.prod_id)
 """
+
+
+def sensor_repeated_column_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Raw rows (blanks as null) whose repeated station or product column differs from its original."""
+    return tidy(table(spark, base, "sensor_readings"))[1]
+
+
+SENSOR_REPEATED_COLUMN_CONFLICTS_SQL = """
+SELECT * FROM (SELECT nullif(ts, '') AS ts, nullif(prod_id, '') AS prod_id, nullif(station_id, '') AS station_id,
+                      nullif(sensor, '') AS sensor, nullif(value, '') AS value, nullif(station_id_b, '') AS station_id_b,
+                      nullif(prod_id_b, '') AS prod_id_b, nullif(part_id, '') AS part_id FROM sensor_readings) n
+WHERE station_id_b IS DISTINCT FROM station_id OR prod_id_b IS DISTINCT FROM prod_id
+"""
