@@ -49,6 +49,12 @@ def days_between(later: Column, earlier: Column) -> Column:
     return F.datediff(later, earlier)
 
 
+def date_offsets(c: Column, days: int, as_of: Column) -> dict[str, Column]:
+    """The date plus and minus ``days``, and the days and months elapsed until ``as_of``."""
+    return {"plus_days": F.date_add(c, days), "minus_days": F.date_sub(c, days),
+            "days_elapsed": F.datediff(as_of, c), "months_elapsed": F.months_between(as_of, c)}
+
+
 def format_date(c: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Date or timestamp to text (24-hour ``HH`` by default)."""
     return F.date_format(c, pattern)

@@ -71,6 +71,11 @@ def keep_best(df: DataFrame, keys: Sequence[str], order: Sequence[By]) -> DataFr
     return best.select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in rest]).select(*df.columns)
 
 
+def dedup_keep_best(df: DataFrame, keys: Sequence[str], order: Sequence[By]) -> DataFrame:
+    """The preferred row per key, such as the latest; see ``keep_best``."""
+    return keep_best(df, keys, order)
+
+
 def drop_nulls(df: DataFrame, how: str = "any", subset: Sequence[str] | None = None) -> DataFrame:
     """Drop rows where any (or all) chosen columns are null."""
     return df.na.drop(how=how, subset=list(subset) if subset else None)

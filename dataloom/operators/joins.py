@@ -60,6 +60,12 @@ def join_anti(a: DataFrame, b: DataFrame, on) -> DataFrame:
     return a.join(b, _on(on), "left_anti")
 
 
+def join_cross(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Cartesian product. Its size is the product of both sides, so keep it to small dimension
+    lists (for example every state with every category); never use it to pair rows of a fact."""
+    return a.crossJoin(b)
+
+
 def join_self(df: DataFrame, on: Sequence[str], left: str = "a", right: str = "b") -> DataFrame:
     """A table joined to itself under two aliases."""
     a, b = df.alias(left), df.alias(right)

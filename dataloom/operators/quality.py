@@ -173,3 +173,10 @@ def key_skew(df: DataFrame, key: str, top: int = 10) -> DataFrame:
     heaviest = per_key.orderBy(F.desc("rows"), F.asc(key)).limit(top)
     ranked = heaviest.withColumn("pos", F.row_number().over(Window.orderBy(F.desc("rows"), F.asc(key))))
     return ranked.select("pos", key, "rows", (F.col("rows") / total).alias("share"))
+
+
+def check_age(dob: Column, stated: Column, as_of: Column) -> Column:
+    """True when the stated age equals the completed years from ``dob`` to ``as_of``; null when
+    either is unknown."""
+    from dataloom.functions.dates import age_in_years
+    return stated == age_in_years(dob, as_of)

@@ -11,6 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def adjust_amount(c: Column, add: float = 0.0, factor: float = 1.0, where: Column | None = None) -> Column:
+    """``c x factor + add``, optionally only on rows matching ``where`` (others unchanged)."""
+    adjusted = c * F.lit(factor) + F.lit(add)
+    return adjusted if where is None else F.when(where, adjusted).otherwise(c)
+
+
 def price_orders(df: DataFrame, amount: str, rate: float, cap: float) -> tuple[DataFrame, DataFrame]:
     """Capped promotional discount: ``discount = least(amount x rate, cap)``, ``net_amt``.
 

@@ -29,6 +29,26 @@ OUTPUT_COLUMNS = ["order_id", "user_id", "amount", "event_time", "event_date"]
 
 # ---------------------------------------------------------------- Structured Streaming
 
+def stream_files(spark: SparkSession, path: str, schema: str, fmt: str = "json",
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """New files in a folder as an unbounded table under a declared schema."""
+    reader = spark.readStream.schema(schema).format(fmt)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(path)
+
+
+def stream_watermark(events: DataFrame, ts: str, delay: str = f"{DELAY_MINUTES} minutes") -> DataFrame:
+    """Declare the event-time bound; the stateful step that follows drops rows behind it."""
+    return events.withWatermark(ts, delay)
+
+
+def stream_dedup(events: DataFrame, keys: list[str], bounded: bool = True) -> DataFrame:
+    """First row per key of a watermarked stream; ``bounded`` frees a key's state once the
+    watermark passes it, at the price of letting an expired key through again."""
+    return events.dropDuplicatesWithinWatermark(keys) if bounded else events.dropDuplicates(keys)
+
+
 def read_order_stream(spark: SparkSession, path: str, schema: str = ORDER_EVENT_SCHEMA,
                       max_files_per_trigger: int | None = 1) -> DataFrame:
     """Newly landed JSON order files under ``path`` as an unbounded table (declared schema)."""

@@ -42,16 +42,34 @@ def sf01() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck(sf01):
+def duck_over(folder: str):
+    """A DuckDB connection with one view per table of ``folder``."""
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
-    for path in glob.glob(os.path.join(sf01, "*.parquet")):
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.sql(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck(sf01):
+    return duck_over(sf01)
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    folder = os.path.join(data_root(), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-row copy of the tables")
+    return folder
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    return duck_over(odd_dir)
+
+
 def normalize(value):
     """Comparable form of a result value: decimals as floats, times naive UTC, sequences as tuples."""
     if isinstance(value, decimal.Decimal):
