@@ -41,27 +41,29 @@ def selected_videos(videos: DataFrame) -> DataFrame:
     return videos.where((F.col("category") == MUSIC_CATEGORY) | (secs > LONG_VIDEO_SECONDS)).distinct()
 
 
-def video_catalog_outputs(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
+def media_pipeline(videos: DataFrame, out_dir: str) -> DataFrame:
     """Duration statistics per category and codec of the selected videos, and the export.
 
     The export is one text file of ``id|duration|height|md5(category)|width`` sorted by the
     duration as a number (unknown durations last).
     """
-    chosen = selected_videos(table(spark, base, "video_log")).withColumn("_secs", duration_seconds(F.col("duration")))
+    chosen = selected_videos(videos).withColumn("_secs", duration_seconds(F.col("duration")))
     stats = chosen.groupBy("category", "codec").agg(
         F.count(F.lit(1)).alias("videos"), F.sum("_secs").alias("total_duration"),
         F.min("_secs").alias("min_duration"), F.max("_secs").alias("max_duration"))
-    export = (chosen.orderBy(F.col("_secs").asc_nulls_last(), F.asc("id"), F.asc("duration"))
-              .select(F.concat_ws("|", *[F.coalesce(c, F.lit("")) for c in [
-                  F.col("id"), F.col("duration"), F.col("height"), digest(F.col("category")), F.col("width")]])
-                      .alias("value")))
-    export.coalesce(1).write.mode("overwrite").text(f"{out_dir}/videos_export")
+    lines = (chosen.orderBy(F.col("_secs").asc_nulls_last(), F.asc("id"), F.asc("duration"))
+             .select(F.concat_ws("|", *[F.coalesce(c, F.lit("")) for c in [
+                 F.col("id"), F.col("duration"), F.col("height"), digest(F.col("category")), F.col("width")]])
+                     .alias("value")))
+    # The sort runs in parallel over range partitions and is checkpointed in partition order;
+    # only the final single-file write is one task, reading the sorted partitions in turn.
+    lines.checkpoint().coalesce(1).write.mode("overwrite").text(f"{out_dir}/videos_export")
     return stats
 
 
 def video_catalog_export(spark: SparkSession, base: str) -> DataFrame:
     """Music or long videos: statistics per category and codec, plus the sorted masked export."""
-    return video_catalog_outputs(spark, base, run_dir(spark, "video_catalog_export"))
+    return media_pipeline(table(spark, base, "video_log"), run_dir(spark, "video_catalog_export"))
 
 
 VIDEO_CATALOG_EXPORT_SQL = """

@@ -86,3 +86,8 @@ SELECT u.gender AS gender, CAST(count(*) AS BIGINT) AS users,
        avg(CASE WHEN regexp_full_match(u.dob.age, '[+-]?[0-9]+') THEN TRY_CAST(u.dob.age AS INTEGER) END) AS avg_age
 FROM (SELECT unnest(results) AS u FROM profile_docs) t GROUP BY 1
 """
+
+
+def profile_pipeline(docs: DataFrame, as_of: str) -> dict[str, DataFrame]:
+    """Flattened, masked and validated users, and the count and mean age per gender."""
+    return {"users": flatten_validate(docs, as_of), "by_gender": gender_summary(docs)}

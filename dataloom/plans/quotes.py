@@ -38,15 +38,22 @@ def curate_quotes(lines: DataFrame, as_of: str) -> DataFrame:
         F.to_date(F.lit(as_of)).alias("curdt"))
 
 
+def curation_pipeline(spark: SparkSession, lines: DataFrame, as_of: str, curated_table: str,
+                      served_table: str) -> DataFrame:
+    """Raw quote lines to a curated table partitioned by stock (all rows, nulls and repeats
+    included), then a duplicate-free, null-free serving table. Returns the serving table."""
+    curated = curate_quotes(lines.where(F.col("file_name").startswith(QUOTE_PREFIX)), as_of)
+    served = curated.na.drop(how="any").distinct()
+    table_sinks.save_table(curated, curated_table, partition_by=["stock"])
+    table_sinks.save_table(served, served_table)
+    return spark.table(served_table).select(*curated.columns)
+
+
 def quote_curation(spark: SparkSession, base: str, as_of: str = "2024-06-30") -> DataFrame:
     """Curated quotes saved partitioned by stock, and the duplicate-free, null-free serving table."""
-    lines = table(spark, base, "quote_lines").where(F.col("file_name").startswith(QUOTE_PREFIX))
-    curated = curate_quotes(lines, as_of)
-    served = curated.na.drop(how="any").distinct()
     table_sinks.ensure_database(spark, DATABASE)
-    table_sinks.save_table(curated, f"{DATABASE}.quotes_curated", partition_by=["stock"])
-    table_sinks.save_table(served, f"{DATABASE}.quotes_served")
-    return spark.table(f"{DATABASE}.quotes_served").select(*curated.columns)
+    return curation_pipeline(spark, table(spark, base, "quote_lines"), as_of, f"{DATABASE}.quotes_curated",
+                             f"{DATABASE}.quotes_served")
 
 
 QUOTE_CURATION_SQL = """

@@ -95,3 +95,11 @@ SELECT * FROM (SELECT nullif(ts, '') AS ts, nullif(prod_id, '') AS prod_id, null
                       nullif(prod_id_b, '') AS prod_id_b, nullif(part_id, '') AS part_id FROM sensor_readings) n
 WHERE station_id_b IS DISTINCT FROM station_id OR prod_id_b IS DISTINCT FROM prod_id
 """
+
+
+def sensor_pipeline(raw: DataFrame) -> dict[str, DataFrame]:
+    """Tidy readings, repeated-column conflicts, non-numeric values and product ids lost by tidying."""
+    readings, conflicts = tidy(raw)
+    present = raw.where(F.col("prod_id").isNotNull() & (F.col("prod_id") != "")).select("prod_id").distinct()
+    return {"readings": readings, "conflicts": conflicts, "non_numeric": find_non_numeric(raw, "value"),
+            "lost": present.join(readings.select("prod_id"), "prod_id", "left_anti")}
