@@ -93,9 +93,15 @@ def test_number_lines_restores_file_order(spark, scratch):
     path = os.path.join(scratch, "lines.txt")
     with open(path, "w") as fh:
         fh.write("\n".join(f"line {i}" for i in range(1, 2001)))
-    numbered = framing.number_lines(spark, path)
-    assert [r["line"] for r in numbered.orderBy("line_no").collect()][:3] == ["line 1", "line 2", "line 3"]
-    assert numbered.where(F.col("line") != F.concat(F.lit("line "), F.col("line_no"))).count() == 0
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        numbered = framing.number_lines(spark, path)
+        assert spark.read.text(path).rdd.getNumPartitions() > 5
+        assert [r["line"] for r in numbered.orderBy("line_no").collect()][:3] == ["line 1", "line 2", "line 3"]
+        assert numbered.where(F.col("line") != F.concat(F.lit("line "), F.col("line_no"))).count() == 0
+        assert numbered.count() == 2000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 @pytest.mark.parametrize("fmt", ["csv", "json", "parquet", "orc"])
