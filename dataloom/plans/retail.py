@@ -397,9 +397,12 @@ SELECT 'no_pilot', CAST(count(*) FILTER (WHERE custprofession = 'Pilot') AS BIGI
 
 
 def patron_possible_duplicates(spark: SparkSession, base: str) -> DataFrame:
-    """Pairs of different ids sharing trimmed, case-folded first and last name and age.
+    """Candidate duplicate persons: ids sharing trimmed, case-folded first and last name and age.
 
-    Rows are first reduced to distinct (id, name, age) triples, so repeated rows add no pairs.
+    Rows are reduced to distinct (id, name, age) triples. Each group of ids sharing a triple is
+    reported as one pair per member, linking it to the group's smallest id, so the output grows
+    with the number of members rather than with the square of a group's size. A pair linked by
+    several triples keeps the smallest triple.
     """
     def trim(c: str):
         return F.lower(F.regexp_replace(F.col(c), r"^[ \t]+|[ \t]+$", ""))
@@ -409,24 +412,23 @@ def patron_possible_duplicates(spark: SparkSession, base: str) -> DataFrame:
                      & F.col("custlname").isNotNull() & F.col("custage").isNotNull())
               .select("custid", trim("custfname").alias("first_name"), trim("custlname").alias("last_name"),
                       "custage").distinct())
-    a = people.alias("a")
-    b = people.alias("b")
-    pairs = a.join(b, [F.col("a.first_name") == F.col("b.first_name"), F.col("a.last_name") == F.col("b.last_name"),
-                       F.col("a.custage") == F.col("b.custage"), F.col("a.custid") < F.col("b.custid")], "inner")
-    best = pairs.groupBy(F.col("a.custid").alias("custid_a"), F.col("b.custid").alias("custid_b")).agg(
-        F.min(F.struct(F.col("a.first_name").alias("first_name"), F.col("a.last_name").alias("last_name"),
-                       F.col("a.custage").alias("custage"))).alias("_t"))
+    triple = ["first_name", "last_name", "custage"]
+    anchors = people.groupBy(*triple).agg(F.min("custid").alias("custid_a"))
+    linked = people.join(anchors, triple, "inner").where(F.col("custid") > F.col("custid_a"))
+    best = linked.groupBy("custid_a", F.col("custid").alias("custid_b")).agg(
+        F.min(F.struct(*triple)).alias("_t"))
     return best.select("custid_a", "custid_b", "_t.first_name", "_t.last_name", "_t.custage")
 
 
 PATRON_POSSIBLE_DUPLICATES_SQL = """
-WITH p AS (SELECT DISTINCT custid, lower(regexp_replace(custfname, '^[ \\t]+|[ \\t]+$', '', 'g')) AS f,
-                  lower(regexp_replace(custlname, '^[ \\t]+|[ \\t]+$', '', 'g')) AS l, custage
+WITH p AS (SELECT DISTINCT custid, lower(regexp_replace(custfname, '^[ \t]+|[ \t]+$', '', 'g')) AS f,
+                  lower(regexp_replace(custlname, '^[ \t]+|[ \t]+$', '', 'g')) AS l, custage
            FROM patrons WHERE custid IS NOT NULL AND custfname IS NOT NULL AND custlname IS NOT NULL
-             AND custage IS NOT NULL)
+             AND custage IS NOT NULL),
+ a AS (SELECT f, l, custage, min(custid) AS anchor FROM p GROUP BY 1, 2, 3)
 SELECT custid_a, custid_b, t.f AS first_name, t.l AS last_name, t.custage FROM (
-  SELECT a.custid AS custid_a, b.custid AS custid_b, min({'f': a.f, 'l': a.l, 'custage': a.custage}) AS t
-  FROM p a JOIN p b ON a.f = b.f AND a.l = b.l AND a.custage = b.custage AND a.custid < b.custid
+  SELECT a.anchor AS custid_a, p.custid AS custid_b, min({'f': p.f, 'l': p.l, 'custage': p.custage}) AS t
+  FROM p JOIN a ON p.f = a.f AND p.l = a.l AND p.custage = a.custage AND p.custid > a.anchor
   GROUP BY 1, 2) x
 """
 

@@ -81,7 +81,7 @@ def test_replays_match_the_stream_rules(spark):
 
 
 def _brute_force_bounded(rows, delay=600):
-    """Row-by-row evaluation of the bounded rule, batch by batch (the reference for the replay)."""
+    """Row-by-row evaluation of the bounded rule, batch by batch (the expected result for the replay)."""
     batches = sorted({r[2] for r in rows})
     seen_max = None
     memory = {}
