@@ -37,12 +37,13 @@ def triage_level(line):
     return F.when(token.isin(*TRIAGE_LEVELS), token).otherwise(F.lit("OTHER"))
 
 
-def log_triage(spark: SparkSession, base: str, samples: int = TRIAGE_SAMPLES) -> DataFrame:
-    """Lines per level group and the group's first lines in (file, line number) order.
+def triage(lines: DataFrame, samples: int = TRIAGE_SAMPLES) -> DataFrame:
+    """Lines per level group of ``(file_name, line_no, line)`` rows and each group's first
+    ``samples`` lines in (file, line number) order.
 
     Samples come from a partial top-n, so each task sends at most ``samples`` lines per group.
     """
-    lines = table(spark, base, "log_lines").withColumn("level", triage_level(F.col("line")))
+    lines = lines.withColumn("level", triage_level(F.col("line")))
     counts = lines.groupBy("level").agg(F.count(F.lit(1)).alias("lines"))
     first = top_n_per_group(lines, ["level"], [F.asc("file_name"), F.asc("line_no")], samples)
     picked = first.groupBy("level").agg(
@@ -51,6 +52,11 @@ def log_triage(spark: SparkSession, base: str, samples: int = TRIAGE_SAMPLES) ->
                                                        F.transform("_s", lambda s: s["line"]).alias("samples"))
 
 
+def log_triage(spark: SparkSession, base: str, samples: int = TRIAGE_SAMPLES) -> DataFrame:
+    """Level triage of the application log."""
+    return triage(table(spark, base, "log_lines"), samples)
+
+
 LOG_TRIAGE_SQL = """
 WITH l AS (SELECT *, CASE WHEN string_split(line, ' ')[3] IN ('ERROR', 'WARN') THEN string_split(line, ' ')[3]
                           ELSE 'OTHER' END AS level FROM log_lines)

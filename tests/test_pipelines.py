@@ -110,3 +110,25 @@ def test_retail_pipeline_outputs(spark, tiny, out_dir):
     assert out["profile"].where(F.col("avg_custage") <= 35).count() == 0
     assert out["masked"].where(F.length("custfname") != 32).count() == 0
     assert os.path.isdir(f"{out_dir}/customer_sample")
+
+
+def test_upsert_target_merges_and_resumes(spark, out_dir):
+    cols = "custid bigint, firstname string, lastname string, city string, age int, createdt date, transactamt int, upddt date"
+
+    def rows(data):
+        df = spark.createDataFrame(data, "custid bigint, firstname string, lastname string, city string, age int, "
+                                         "createdt string, transactamt int, upddt string")
+        return df.select(*[F.col(c).cast(t) for c, t in (x.split() for x in cols.split(", "))])
+
+    first = rows([(1, "A", "X", "Reno", 30, "2024-01-01", 5, "2024-01-10"), (2, "B", "Y", None, None, "2024-01-02", None, "2024-01-11")])
+    later = rows([(1, "A", "X", "Bend", 31, "2024-01-01", 7, "2024-02-01"), (3, "C", "Z", "Ely", 20, "2024-01-03", 1, "2024-02-02")])
+    target = crm.UpsertTarget(spark, out_dir, "dataloom_upsert_test")
+    target.merge(first)
+    assert target.mark() == "2024-01-11"
+    after = target.merge(later)
+    got = {r["custid"]: (r["city"], r["transactamt"]) for r in after.collect()}
+    assert got == {1: ("Bend", 7), 2: (None, None), 3: ("Ely", 1)}
+    resumed = crm.UpsertTarget(spark, out_dir, "dataloom_upsert_test", resume=True)
+    assert resumed.mark() == "2024-02-02"
+    unchanged = resumed.merge(later.where(F.col("upddt") > F.to_date(F.lit(resumed.mark()))))
+    assert sorted(map(tuple, unchanged.collect())) == sorted(map(tuple, after.collect()))
