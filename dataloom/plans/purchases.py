@@ -83,8 +83,8 @@ FROM purchases GROUP BY state
 
 def category_purchase_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Per category and payment mode: first and last date, mean amount, distinct customers."""
-    return aggregates.segment_metrics(_distinct(spark, base, "category", "spendby", "dt", "amt", "custid"), ["category", "spendby"], purchase_date(), "amt",
-                                      "custid")
+    rows = _distinct(spark, base, "category", "spendby", "dt", "amt", "custid")
+    return aggregates.segment_metrics(rows, ["category", "spendby"], purchase_date(), "amt", "custid")
 
 
 CATEGORY_PURCHASE_METRICS_SQL = with_ctes("""
@@ -105,8 +105,8 @@ PAYMENT_MODE_COUNTS_SQL = "SELECT spendby, CAST(count(*) AS BIGINT) AS txn_rows
 
 def largest_purchases(spark: SparkSession, base: str) -> DataFrame:
     """Every distinct purchase holding the largest amount."""
-    return aggregates.rows_at_max(_distinct(spark, base, "custid", "amt", "category", "product"), "amt").select("txnid", "custid", "amt", "category",
-                                                                       "product")
+    rows = _distinct(spark, base, "custid", "amt", "category", "product")
+    return aggregates.rows_at_max(rows, "amt").select("txnid", "custid", "amt", "category", "product")
 
 
 LARGEST_PURCHASES_SQL = with_ctes("""
@@ -166,8 +166,8 @@ DEFAULT_FEE_RATE = 0.03
 def category_fee_card(spark: SparkSession, base: str) -> DataFrame:
     """Fee per purchase from the category rate card, default rate elsewhere."""
     card = rules.rate_card(spark, CATEGORY_FEE_RATES)
-    priced = rules.apply_rate_card(_distinct(spark, base, "category", "amt").where(F.col("amt").isNotNull()), card, "category", "amt",
-                                   DEFAULT_FEE_RATE)
+    rows = _distinct(spark, base, "category", "amt").where(F.col("amt").isNotNull())
+    priced = rules.apply_rate_card(rows, card, "category", "amt", DEFAULT_FEE_RATE)
     return priced.select("txnid", "category", "amt", "rate", "fee")
 
 
