@@ -68,7 +68,12 @@ def retail_pipeline(spark: SparkSession, patrons: DataFrame, purchases: DataFram
     txns = purchases.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name)
                               for f in T.StructType.fromDDL(PURCHASE_SCHEMA).fields])
     txns = distinct_purchases(txns.where(F.col("txnid").isNotNull()))
+    table_sinks.ensure_database(spark, DATABASE)
+    name = f"{DATABASE}.retail_customers_by_profession"
     cleansed = cleanse_customers(customers)
+    table_sinks.save_table(cleansed, name, partition_by=["custprofession"])
+    # every later output reads the saved table instead of cleansing again
+    cleansed = spark.table(name).select(*cleansed.columns)
     banded = cleansed.where(F.col("agegroup").isNotNull() & (F.col("agegroup") != "Children"))
     as_of_date = F.lit(as_of).cast("date")
     profile = (banded.groupBy(F.year(as_of_date).alias("year"), "agegroup", "custprofession")
@@ -85,8 +90,6 @@ def retail_pipeline(spark: SparkSession, patrons: DataFrame, purchases: DataFram
 
     file_sinks.write_csv(sample, f"{out_dir}/customer_sample", header=True)
     file_sinks.write_json(numbered, f"{out_dir}/customer_purchases")
-    table_sinks.ensure_database(spark, DATABASE)
-    table_sinks.save_table(cleansed, f"{DATABASE}.retail_customers_by_profession", partition_by=["custprofession"])
     file_sinks.write_csv(masked, f"{out_dir}/customers_masked", header=True)
     write_jdbc(profile, db, "RETAIL_AGE_PROFILE", mode="overwrite")
     return {"cleansed": cleansed, "sample": sample, "customer_purchases": numbered, "masked": masked,
