@@ -295,3 +295,19 @@ def test_lift_marker_and_repeated_columns(spark):
     lifted = cleanse.lift_marker(kept, "sensor", "value", "STATUS").collect()
     assert (lifted[0]["sensor"], lifted[0]["value"], lifted[0]["status"]) == (None, None, "OK")
     assert (lifted[1]["status"], lifted[2]["value"]) == (None, "2")
+
+
+def test_expectations_and_schema_reports(spark, customers):
+    checks = {r["check_name"]: (r["violations"], r["passed"]) for r in
+              quality.check_expectations(spark, customers, ["custid", "custfname", "custlname", "custage", "custprofession"],
+                                         {"custprofession": "Pilot"}).collect()}
+    assert checks == {"column_set": (0, True), "no_duplicate_rows": (1, False), "no_pilot": (2, False)}
+    report = quality.compare_schemas(spark, ["a", "b", "x"], ["a", "b", "c"]).collect()[0]
+    assert (report["common"], report["extra"], report["missing"], report["valid"]) == (["a", "b"], ["x"], ["c"], False)
+    headers = spark.createDataFrame([("f1", ["value", "stock", "incr", "maxrate", "stock"]), ("f2", ["stock", "cat"])],
+                                    "source_file string, header array<string>")
+    got = {r["source_file"]: (r["valid"], r["extra"], r["missing"]) for r in
+           quality.header_report(headers, "header", ["stock", "value", "incr", "maxrate"]).collect()}
+    assert got == {"f1": (True, [], []), "f2": (False, ["cat"], ["incr", "maxrate", "value"])}
+    nulls = {r["column_name"]: r["null_rows"] for r in quality.null_counts(spark, customers, ["custid", "custlname"]).collect()}
+    assert nulls == {"custid": 2, "custlname": 2}

@@ -116,3 +116,15 @@ def test_bounded_replay_matches_brute_force(spark):
                        F.timestamp_seconds("a").alias("arrived_at"))
     got = sorted((r["order_id"], int(r["event_time"].timestamp())) for r in orders.replay_dedup_bounded(events).collect())
     assert got == _brute_force_bounded(rows)
+
+
+def test_hourly_totals_stream_emits_closed_windows(spark):
+    root = tempfile.mkdtemp(prefix="dataloom-hourly-")
+    _land(f"{root}/in", BATCHES)
+    stream = orders.read_order_stream(spark, f"{root}/in", max_files_per_trigger=1)
+    query = orders.start_parquet_sink(orders.hourly_totals_stream(stream), f"{root}/out", f"{root}/cp",
+                                      partition_by=(), trigger={"availableNow": True})
+    assert query.awaitTermination(180)
+    got = {r["window_start"].hour: r["orders"] for r in spark.read.parquet(f"{root}/out").collect()}
+    # the final watermark is 13:51, so only the windows ending by then are closed and written
+    assert got == {10: 1, 12: 1}
