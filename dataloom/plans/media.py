@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dataloom.functions.masking import digest
 from dataloom.plans.common import table
-from dataloom.session import run_dir
+from dataloom.session import run_dir, shared_root
 from dataloom.sinks import files as file_sinks
 
 VIDEO_COLUMNS = ["id", "duration", "bitrate", "bitrate_video", "height", "width", "frame_rate",
@@ -57,6 +57,7 @@ def media_pipeline(videos: DataFrame, out_dir: str) -> DataFrame:
                      .alias("value")))
     # The sort runs in parallel over range partitions and is checkpointed in partition order;
     # only the final single-file write is one task, reading the sorted partitions in turn.
+    shared_root(videos.sparkSession)
     lines.checkpoint().coalesce(1).write.mode("overwrite").text(f"{out_dir}/videos_export")
     return stats
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dataloom.functions.dates import utc_date
+from dataloom.session import shared_root
 
 ORDER_EVENT_SCHEMA = "order_id string, user_id string, amount double, event_time timestamp, arrived_at timestamp"
 DELAY_MINUTES = 10
@@ -147,6 +148,7 @@ def replay_dedup_bounded(events: DataFrame, arrival: str = "arrived_at",
     pass emits the earliest remaining row of every id and drops the rows its memory covers;
     passes repeat until no rows remain, each pass cut from the lineage by a checkpoint.
     """
+    shared_root(events.sparkSession)
     remaining = _on_time(events, arrival, delay_minutes).select("order_id", "_batch", "_wm", "event_time",
                                                                 "arrived_at", "user_id", "amount")
     delay = F.expr(f"INTERVAL {delay_minutes} MINUTES")
