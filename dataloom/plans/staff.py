@@ -45,7 +45,7 @@ STAFF_PAYROLL_SQL = """
 SELECT id, dept, sal, CAST(CASE WHEN sal IS NULL THEN NULL WHEN sal > 25000 THEN 2000 ELSE 1000 END AS INTEGER) AS bonus,
        1000000 * 0.10 / count(*) OVER (PARTITION BY dept) AS profit_share,
        sal + CASE WHEN sal > 25000 THEN 2000 ELSE 1000 END + 1000000 * 0.10 / count(*) OVER (PARTITION BY dept) AS pay,
-       sal * 0.13 AS pf
+       sal * CAST(0.13 AS DOUBLE) AS pf
 FROM staff
 """
 
