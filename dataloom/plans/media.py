@@ -58,7 +58,7 @@ def media_pipeline(videos: DataFrame, out_dir: str) -> DataFrame:
     # The sort runs in parallel over range partitions and is checkpointed in partition order;
     # only the final single-file write is one task, reading the sorted partitions in turn.
     shared_root(videos.sparkSession)
-    lines.checkpoint().coalesce(1).write.mode("overwrite").text(f"{out_dir}/videos_export")
+    lines.checkpoint().coalesce(1).write.text(f"{out_dir}/videos_export")
     return stats
 
 

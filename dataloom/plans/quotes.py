@@ -144,7 +144,7 @@ def quote_batch_schema_report(spark: SparkSession, base: str) -> DataFrame:
     """The header report of every batch file; the files that pass are loaded to a table."""
     lines = table(spark, base, "quote_lines")
     loaded = load_valid_batches(lines, allow_extra=False)
-    loaded.write.mode("overwrite").parquet(f"{run_dir(spark, 'quote_batch_schema_report')}/loaded")
+    loaded.write.parquet(f"{run_dir(spark, 'quote_batch_schema_report')}/loaded")
     return batch_schema_report(lines)
 
 

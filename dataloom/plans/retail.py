@@ -306,7 +306,7 @@ def customer_purchase_join(spark: SparkSession, base: str) -> DataFrame:
         .select("custid", "custfname", "custlname", "custage", "custprofession", "txnid", "dt", "amt",
                 "category", "product", "city", "state", "spendby")
     out = run_dir(spark, "customer_purchase_join")
-    file_sinks.write_json(wide, out, mode="overwrite", ignore_null_fields=False)
+    file_sinks.write_json(wide, out, ignore_null_fields=False)
     return wide
 
 

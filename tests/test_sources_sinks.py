@@ -189,3 +189,53 @@ def test_query_files(spark, scratch):
     path = os.path.join(scratch, "q")
     spark.range(5).write.parquet(path)
     assert sources.query_files(spark, "parquet", path, "SELECT count(*) AS n FROM src").collect()[0]["n"] == 5
+
+
+def test_snapshots_keep_earlier_versions(spark, scratch):
+    path = os.path.join(scratch, "snap")
+    first = file_sinks.write_snapshot(spark.range(3), path)
+    second = file_sinks.write_snapshot(spark.range(5), path)
+    assert first != second and spark.read.parquet(first).count() == 3
+    assert file_sinks.latest_snapshot(spark, path).count() == 5
+    with pytest.raises(RuntimeError):
+        file_sinks.write_snapshot(spark.range(1), path, fmt="delta")
+
+
+def test_file_readers(spark, scratch):
+    os.makedirs(os.path.join(scratch, "tree", "a", "b"))
+    with open(os.path.join(scratch, "tree", "a", "one.csv"), "w") as fh:
+        fh.write("k,v\n1,x\n")
+    with open(os.path.join(scratch, "tree", "a", "b", "two.csv"), "w") as fh:
+        fh.write("k,v\n2,y\n")
+    with open(os.path.join(scratch, "tree", "a", "b", "skip.txt"), "w") as fh:
+        fh.write("not,csv\n")
+    tree = sources.read_file_tree(spark, os.path.join(scratch, "tree"), "csv", glob="*.csv", header="true")
+    assert sorted(r["k"] for r in tree.collect()) == ["1", "2"]
+    inferred = sources.read_inferred(spark, os.path.join(scratch, "tree", "a", "one.csv"))
+    assert dict(inferred.dtypes)["k"] == "int"
+    typed = sources.read_typed(spark, os.path.join(scratch, "tree", "a", "one.csv"), [("k", "bigint"), ("v", "string")],
+                               header=True)
+    assert typed.collect()[0]["k"] == 1
+    named = sources.read_delimited(spark, os.path.join(scratch, "tree", "a", "one.csv"), names=["a", "b"])
+    assert named.columns == ["a", "b"] and named.count() == 2
+    lines = sources.read_lines(spark, os.path.join(scratch, "tree", "a", "one.csv"), sep=",", with_file=True)
+    assert lines.collect()[1]["fields"] == ["1", "x"]
+    path = os.path.join(scratch, "events.json")
+    with open(path, "w") as fh:
+        fh.write('{"id": 1, "tags": ["a"]}\n{"id": 2}\n')
+    assert sources.read_json_lines(spark, path, "id int, tags array<string>").where("tags is null").count() == 1
+    doc = os.path.join(scratch, "doc.json")
+    with open(doc, "w") as fh:
+        fh.write('{\n "results": [\n  {"name": {"first": "A"}},\n  {"name": {"first": "B"}}\n ]\n}\n')
+    docs = sources.read_json_documents(spark, doc, "results array<struct<name:struct<first:string>>>")
+    assert docs.select(F.explode("results")).count() == 2
+
+
+def test_literal_rows_views_and_tables(spark):
+    lookup = sources.from_rows(spark, [("NV", "Nevada"), ("OR", "Oregon")], "code string, name string")
+    from dataloom.operators.columns import run_sql
+    out = run_sql(spark, "SELECT count(*) AS n FROM global_temp.lookup_view", {"lookup_view": lookup}, global_scope=True)
+    assert out.collect()[0]["n"] == 2
+    table_sinks.ensure_database(spark, "io_tests")
+    table_sinks.save_table(lookup, "io_tests.lookup")
+    assert sources.read_table(spark, "io_tests.lookup").count() == 2
