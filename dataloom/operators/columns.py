@@ -6,15 +6,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dataloom.sources.files import as_schema
 
 
-def col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
 def select_columns(df: DataFrame, cols: Sequence[str | Column]) -> DataFrame:
     """Choose and reorder columns."""
     return df.select(*cols)
@@ -120,6 +115,3 @@ def split_by_date(df: DataFrame, column: str, formats: Sequence[str], out: str =
     from dataloom.functions.dates import parse_date
     return df.withColumn(out, parse_date(F.col(column), formats))
 
-
-def numeric_types() -> tuple[type, ...]:
-    return (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)

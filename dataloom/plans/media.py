@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from dataloom.functions.masking import digest
 from dataloom.plans.common import table
 from dataloom.session import run_dir, shared_root
-from dataloom.sinks import files as file_sinks
 
 VIDEO_COLUMNS = ["id", "duration", "bitrate", "bitrate_video", "height", "width", "frame_rate",
                  "frame_rate_est", "codec", "category", "url"]
