@@ -137,19 +137,14 @@ def check_expectations(spark: SparkSession, df: DataFrame, expected_columns: Seq
     forbidden = forbidden or {}
     present = set(df.columns)
     col_violations = len(set(expected_columns) - present) + len(present - set(expected_columns))
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, (c, v) in enumerate(forbidden.items()):
-        aggs.append(F.count_if(F.col(c) == F.lit(v)).alias(f"_f{i}"))
-    counts = df.agg(*aggs)
-    distinct = df.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-    both = counts.crossJoin(distinct)
+    total = df.agg(F.count(F.lit(1))).scalar()
+    distinct = df.distinct().agg(F.count(F.lit(1))).scalar()
     rows = [F.struct(F.lit("column_set").alias("check_name"), F.lit(col_violations).cast("bigint").alias("violations")),
-            F.struct(F.lit("no_duplicate_rows").alias("check_name"),
-                     (F.col("_rows") - F.col("_distinct")).cast("bigint").alias("violations"))]
-    for i, (c, v) in enumerate(forbidden.items()):
-        rows.append(F.struct(F.lit(f"no_{str(v).lower()}").alias("check_name"),
-                             F.col(f"_f{i}").cast("bigint").alias("violations")))
-    return (both.select(F.explode(F.array(*rows)).alias("_c")).select("_c.*")
+            F.struct(F.lit("no_duplicate_rows").alias("check_name"), (total - distinct).cast("bigint").alias("violations"))]
+    for c, v in forbidden.items():
+        hits = df.agg(F.count_if(F.col(c) == F.lit(v))).scalar()
+        rows.append(F.struct(F.lit(f"no_{str(v).lower()}").alias("check_name"), hits.cast("bigint").alias("violations")))
+    return (spark.range(1).select(F.explode(F.array(*rows)).alias("_c")).select("_c.*")
             .withColumn("passed", F.col("violations") == 0))
 
 

@@ -474,12 +474,11 @@ def _roundtrip_one(spark: SparkSession, df: DataFrame, fmt: str, path: str) -> D
                               if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in schema.fields])
 
     a, b = norm(df), norm(back)
-    written = df.agg(F.count(F.lit(1)).alias("rows_written"))
-    read = back.agg(F.count(F.lit(1)).alias("rows_read"))
-    diff = a.exceptAll(b).unionAll(b.exceptAll(a)).agg(F.count(F.lit(1)).alias("rows_mismatched"))
-    # three single-row counts side by side
-    return written.crossJoin(read).crossJoin(diff).select(F.lit(fmt).alias("fmt"), "rows_written", "rows_read",
-                                                          "rows_mismatched")
+    written = df.agg(F.count(F.lit(1))).scalar()
+    read = back.agg(F.count(F.lit(1))).scalar()
+    diff = a.exceptAll(b).unionAll(b.exceptAll(a)).agg(F.count(F.lit(1))).scalar()
+    return spark.range(1).select(F.lit(fmt).alias("fmt"), written.alias("rows_written"), read.alias("rows_read"),
+                                 diff.alias("rows_mismatched"))
 
 
 def patron_format_roundtrip(spark: SparkSession, base: str) -> DataFrame:
