@@ -26,6 +26,7 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
 
 
 def drop_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Remove columns; names not present are ignored."""
     return df.drop(*cols)
 
 

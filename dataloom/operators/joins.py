@@ -38,10 +38,12 @@ def join_multi_key(a: DataFrame, b: DataFrame, keys: Sequence[tuple[str, str]])
 
 
 def join_left(a: DataFrame, b: DataFrame, on) -> DataFrame:
+    """All left rows, null-padded where the right side has no match."""
     return a.join(b, _on(on), "left")
 
 
 def join_right(a: DataFrame, b: DataFrame, on) -> DataFrame:
+    """All right rows, null-padded where the left side has no match."""
     return a.join(b, _on(on), "right")
 
 
