@@ -132,3 +132,17 @@ def test_upsert_target_merges_and_resumes(spark, out_dir):
     assert resumed.mark() == "2024-02-02"
     unchanged = resumed.merge(later.where(F.col("upddt") > F.to_date(F.lit(resumed.mark()))))
     assert sorted(map(tuple, unchanged.collect())) == sorted(map(tuple, after.collect()))
+
+
+def test_month_publish_rerun_and_partial_reload(spark, tiny, out_dir):
+    from dataloom.plans import purchases
+    load = purchases.month_load(table(spark, tiny, "purchases"))
+    path = f"{out_dir}/months"
+    first = sorted(map(tuple, purchases.publish_months(spark, load, path).collect()), key=str)
+    again = sorted(map(tuple, purchases.publish_months(spark, load, path).collect()), key=str)
+    assert first == again
+    june = load.where(F.col("purchase_month") == "2024-06").limit(1)
+    after = purchases.publish_months(spark, june, path)
+    assert after.where(F.col("purchase_month") == "2024-06").count() == 1
+    assert after.where(F.col("purchase_month") != "2024-06").count() == \
+        load.where(F.col("purchase_month") != "2024-06").count()
