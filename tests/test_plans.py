@@ -49,3 +49,16 @@ def test_no_python_evaluation(spark, sf01, job):
 def test_deduplication_combines_before_the_shuffle(spark, sf01):
     plan = plan_of(retail.customer_spend(spark, sf01))
     assert plan.count("HashAggregate") >= 4
+
+
+def test_bucketed_purchases_join_without_a_shuffle(spark, sf01):
+    purchases.purchase_bucketed_table(spark, sf01)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = spark.table("dataloom.purchase_bucketed").select("custid", "amt")
+        right = spark.table("dataloom.purchase_bucketed").groupBy("custid").count()
+        plan = plan_of(left.join(right, "custid"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan
+    assert "Exchange hashpartitioning(custid" not in plan
