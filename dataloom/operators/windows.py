@@ -4,8 +4,8 @@ Orderings always end in a unique tie-breaker so results are deterministic. Two o
 built to survive a key that holds a large share of the rows:
 
 * ``sequence_number`` numbers a whole table 1..n without an unpartitioned window: rows are
-  bucketed by fixed, sampled range bounds, numbered inside each bucket, and shifted by the
-  cumulative bucket counts (a table of at most ``buckets + 1`` rows, broadcast).
+  sorted in parallel, numbered inside each partition, and shifted by the counts of the earlier
+  partitions.
 * ``neighbours`` finds the previous and next row of each row within a key by working inside
   small ordered segments of the key and stitching segment edges, so no single task has to
   sort all rows of a hot key.
@@ -17,60 +17,35 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from dataloom.session import shared_root
 
 
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _numeric_key(df: DataFrame, name: str) -> Column:
-    kind = df.schema[name].dataType
-    c = F.col(name)
-    if isinstance(kind, T.DateType):
-        return F.unix_date(c).cast("double")
-    if isinstance(kind, T.TimestampType):
-        return F.unix_micros(c).cast("double")
-    if isinstance(kind, T.StringType):
-        raise TypeError("give sequence_number a numeric sort_key for text ordering")
-    return c.cast("double")
-
-
-def sequence_number(df: DataFrame, order: Sequence[Column | str], out: str = "sno",
-                    sort_key: Column | None = None, buckets: int = 64) -> DataFrame:
+def sequence_number(df: DataFrame, order: Sequence[Column | str], out: str = "sno") -> DataFrame:
     """Gap-free running number 1..n over the whole table in ``order``.
 
-    ``order`` is ascending with nulls last unless given as sort-order columns. ``sort_key``
-    is a numeric expression that never decreases along ``order`` (null for rows that sort
-    last); by default the first order column. Its sampled quantiles fix the bucket bounds
-    once, so every branch of the plan sees the same buckets.
+    ``order`` is ascending with nulls last unless given as sort-order columns; rows that tie on
+    it are numbered in any order. The rows are range-sorted in parallel and checkpointed, which
+    fixes their partitions. A row's number is then its position in its partition plus the rows of
+    the earlier partitions (one count per partition, broadcast), so no value has to fit a
+    numeric key and no task sees more than its range.
     """
-    order_cols = [_c(o) if not isinstance(o, str) else F.col(o).asc_nulls_last() for o in order]
-    if sort_key is None:
-        first = order[0]
-        if not isinstance(first, str):
-            raise TypeError("sort_key is required when the first order term is an expression")
-        sort_key = _numeric_key(df, first)
-    keyed = df.withColumn("_skey", sort_key)
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = keyed.where(F.col("_skey").isNotNull()).approxQuantile("_skey", probs, 1.0 / (4 * buckets))
-    bounds = sorted(set(bounds))
-    bucket = F.lit(0)
-    for b in bounds:
-        bucket = bucket + F.when(F.col("_skey") > F.lit(b), 1).otherwise(0)
-    bucket = F.when(F.col("_skey").isNull(), F.lit(len(bounds) + 1)).otherwise(bucket)
-    bucketed = keyed.withColumn("_bucket", bucket.cast("int"))
-    local = bucketed.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order_cols)))
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # at most len(bounds) + 2 rows: a single-task running sum is cheap
-    offsets = counts.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    numbered = local.join(F.broadcast(offsets), "_bucket", "inner")
-    return numbered.withColumn(out, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("bigint")) \
-        .drop("_skey", "_bucket", "_local", "_offset")
+    order_cols = [F.col(o).asc_nulls_last() if isinstance(o, str) else o for o in order]
+    shared_root(df.sparkSession)  # makes sure a checkpoint folder is set
+    row_id = F.monotonically_increasing_id()
+    # the id holds the partition in its upper bits and the position in its lower 33 bits
+    placed = df.orderBy(*order_cols).checkpoint().withColumns({
+        "_part": F.shiftright(row_id, 33), "_pos": row_id.bitwiseAND(F.lit((1 << 33) - 1))})
+    counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    return (placed.join(F.broadcast(offsets), "_part", "inner")
+            .withColumn(out, (F.col("_offset") + F.col("_pos") + 1).cast("bigint"))
+            .drop("_part", "_pos", "_offset"))
 
 
 def surrogate_key(df: DataFrame, out: str = "sk") -> DataFrame:

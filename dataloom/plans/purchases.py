@@ -314,9 +314,7 @@ def purchase_sample(spark: SparkSession, base: str, fraction: float = 0.2, seed:
 def purchase_sequence_number(spark: SparkSession, base: str) -> DataFrame:
     """Gap-free serial number over all distinct purchases by date (nulls last), then txnid."""
     df = _distinct(spark, base, "dt").select("txnid", purchase_date().alias("purchase_date"))
-    key = F.unix_date("purchase_date").cast("double") * F.lit(1e12) + F.col("txnid").cast("double")
-    return sequence_number(df, [F.col("purchase_date").asc_nulls_last(), F.col("txnid").asc()], out="sno",
-                           sort_key=key)
+    return sequence_number(df, ["purchase_date", "txnid"], out="sno")
 
 
 PURCHASE_SEQUENCE_NUMBER_SQL = with_ctes("""

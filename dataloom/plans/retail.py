@@ -83,9 +83,7 @@ def retail_pipeline(spark: SparkSession, patrons: DataFrame, purchases: DataFram
                .where(F.col("avg_custage") > F.lit(min_mean_age)))
     sample = aggregates.sample_rows(cleansed, sample_fraction, sample_seed)
     joined = cleansed.join(txns.withColumn("purchase_date", purchase_date()), "custid", "inner")
-    numbered = sequence_number(
-        joined, [F.col("purchase_date").asc_nulls_last(), F.col("txnid").asc()], out="sno",
-        sort_key=F.unix_date(F.col("purchase_date")).cast("double") * F.lit(1e12) + F.col("txnid").cast("double"))
+    numbered = sequence_number(joined, ["purchase_date", "txnid"], out="sno")
     masked = mask_columns(cleansed, ["custfname", "custlname"], method="md5")
 
     file_sinks.write_csv(sample, f"{out_dir}/customer_sample", header=True)

@@ -15,7 +15,7 @@ from dataloom.streaming import orders
 
 def _publish(spark: SparkSession, job: str, rows: DataFrame) -> DataFrame:
     path = f"{run_dir(spark, job)}/output"
-    rows.repartition("event_date").write.partitionBy("event_date").parquet(path)
+    rows.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(path)
     return spark.read.schema("order_id string, user_id string, amount double, event_time timestamp, "
                              "event_date date").parquet(path).select(*orders.OUTPUT_COLUMNS)
 

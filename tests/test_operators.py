@@ -162,15 +162,19 @@ def test_neighbours_match_lag_and_lead(spark):
 
 
 def test_sequence_number_is_gap_free_and_ordered(spark):
+    """Ids above 1e12 whose neighbours a double could not tell apart next to a date, and many undated rows."""
     rnd = random.Random(3)
-    rows = [(i, rnd.choice([None, 1, 2, 2, 2, 3, 40])) for i in range(500)]
-    df = spark.createDataFrame(rows, "id int, v int")
-    out = windows.sequence_number(df.repartition(7), [F.col("v").asc_nulls_last(), F.col("id").asc()],
-                                  sort_key=F.col("v") * 1000.0 + F.col("id"), buckets=8)
-    got = [r["id"] for r in out.orderBy("sno").collect()]
-    assert sorted(r["sno"] for r in out.collect()) == list(range(1, 501))
+    base = 5 * 10**17
+    rows = [(base + i, rnd.choice([None, None, 1, 2, 2, 2, 3, 40])) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id bigint, v int")
+    out = windows.sequence_number(df.repartition(7), ["v", "id"])
+    got = [(r["sno"], r["id"]) for r in out.orderBy("sno").collect()]
     expected = [i for i, _ in sorted(rows, key=lambda r: (r[1] is None, r[1] or 0, r[0]))]
-    assert got == expected
+    assert got == list(enumerate(expected, start=1))
+
+
+def test_sequence_number_of_an_empty_table(spark):
+    assert windows.sequence_number(spark.createDataFrame([], "id int"), ["id"]).collect() == []
 
 
 def test_bucketed_ranks_match_window_ranks(spark):
