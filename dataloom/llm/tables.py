@@ -1,0 +1,18 @@
+"""Tables that a job writes once and reads again."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from dataloom.session import run_dir
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` after a round trip through Parquet in the cluster's shared folder.
+
+    Later steps start from the files: nothing upstream runs twice, and a lost executor costs
+    only the tasks it was running. The files stay for the readers of the result.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
