@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dataloom.llm import exact_dedup, mixing, sharding
+from dataloom.llm import byte_bpe, exact_dedup, mixing, sharding, simhash
 from dataloom.operators.windows import sequence_number
 from dataloom.session import load_table
 
@@ -37,3 +39,21 @@ def shard_report(spark: SparkSession, base: str) -> DataFrame:
     """The shard and slot of every document, and its shard if there were one more."""
     placed = sharding.shard_documents(load_table(spark, base, "documents"), sharding.layout(SHARDS), sharding.layout(SHARDS + 1))
     return placed.select(F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def simhash_report(spark: SparkSession, base: str) -> DataFrame:
+    """The fingerprint and near-duplicate group of every document: 3-word shingles, at most 3 bits apart."""
+    found = simhash.near_duplicates(load_table(spark, base, "documents"), shingle=3, distance=3)
+    return found.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def encoding_report(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count of every document, with checksums of its token ids and of what they decode to.
+
+    ``tokenizer_dir`` holds the rank file; the default is the folder that ``TOKENIZER_DIR`` names.
+    """
+    ranks = byte_bpe.load_ranks(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    encoded = byte_bpe.encode_documents(load_table(spark, base, "documents"), ranks)
+    return encoded.select(F.col("id").alias("doc_id"), F.size("ids").cast("bigint").alias("n_tokens"),
+                          F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
