@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dataloom.llm import byte_bpe, exact_dedup, mixing, sharding, simhash
+from dataloom.llm import byte_bpe, exact_dedup, language_id, mixing, sharding, simhash
 from dataloom.operators.windows import sequence_number
 from dataloom.session import load_table
 
@@ -57,3 +57,12 @@ def encoding_report(spark: SparkSession, base: str, tokenizer_dir: str | None =
     return encoded.select(F.col("id").alias("doc_id"), F.size("ids").cast("bigint").alias("n_tokens"),
                           F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def language_report(spark: SparkSession, base: str) -> DataFrame:
+    """The predicted language of every document, learned from three quarters of them by a checksum of the id."""
+    docs = load_table(spark, base, "documents")
+    part = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4))
+    held_out = F.coalesce(part == 2, F.lit(False))
+    model = language_id.learn(docs.where(~held_out))
+    return language_id.predict(docs, model, F.col("doc_id"), held_out.alias("held_out"))
