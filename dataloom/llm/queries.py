@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dataloom.llm import byte_bpe, exact_dedup, language_id, mixing, sharding, simhash
+from dataloom.llm import byte_bpe, embedding_dedup, exact_dedup, language_id, mixing, secrets, sharding, simhash, token_counts
 from dataloom.operators.windows import sequence_number
 from dataloom.session import load_table
 
@@ -66,3 +66,32 @@ def language_report(spark: SparkSession, base: str) -> DataFrame:
     held_out = F.coalesce(part == 2, F.lit(False))
     model = language_id.learn(docs.where(~held_out))
     return language_id.predict(docs, model, F.col("doc_id"), held_out.alias("held_out"))
+
+
+def secret_report(spark: SparkSession, base: str) -> DataFrame:
+    """The secrets of every document: counts and checksum of the pattern matches, and all spans."""
+    docs = load_table(spark, base, "documents")
+    found = secrets.find_secrets(docs, secrets.learn(docs))
+
+    def line(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    matches = F.filter("spans", lambda s: s["kind"] != "model")
+    return found.select(F.col("id").alias("doc_id"), *map(count, secrets.PATTERNS), F.sha2(line(matches).cast("binary"), 256).alias("base_sha256"),
+                        line(F.col("spans")).alias("spans"))
+
+
+def embedding_report(spark: SparkSession, base: str) -> DataFrame:
+    """Links and groups of near-duplicate embeddings: cosine of at least 0.98 within a label."""
+    found = embedding_dedup.near_vectors(load_table(spark, base, "embeddings"), min_cosine=0.98)
+    return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def token_count_report(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pre-tokens and unigram tokens of every document; ``tokenizer_dir`` as in ``encoding_report``."""
+    ranks = byte_bpe.load_ranks(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    counted = token_counts.count_tokens(load_table(spark, base, "documents"), ranks)
+    return counted.withColumnRenamed("id", "doc_id")
