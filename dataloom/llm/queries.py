@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dataloom.llm import byte_bpe, embedding_dedup, exact_dedup, language_id, mixing, secrets, sharding, simhash, token_counts
+from dataloom.llm import (byte_bpe, embedding_dedup, exact_dedup, language_id, mixing, secrets, sharding, simhash,
+                          substring_dedup, token_counts)
 from dataloom.operators.windows import sequence_number
 from dataloom.session import load_table
 
@@ -95,3 +96,9 @@ def token_count_report(spark: SparkSession, base: str, tokenizer_dir: str | None
     ranks = byte_bpe.load_ranks(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
     counted = token_counts.count_tokens(load_table(spark, base, "documents"), ranks)
     return counted.withColumnRenamed("id", "doc_id")
+
+
+def repeated_passage_report(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of every document repeat passages of 13 words from documents with smaller ids."""
+    found = substring_dedup.drop_repeated_passages(load_table(spark, base, "documents"), window=13)
+    return found.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
