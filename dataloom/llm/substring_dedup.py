@@ -38,7 +38,7 @@ class _Codes(dict):
 
 def _anchors(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchors of a document: their hashes, and the first and last window that each stands for."""
-    size = max(1, window // 2 - 1)
+    size = max(1, window // 2 - 1)  # short enough for few anchors, long enough that few occur by chance
     if len(codes) < window:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     count = len(codes) - size + 1
@@ -67,7 +67,7 @@ def _joined(parts: list[np.ndarray], dtype: type = np.int64) -> np.ndarray:
 
 
 def _shared_anchors(rows: DataFrame, window: int) -> DataFrame:
-    """``row, anchors``: the anchors of each row that other rows have, too."""
+    """``of, anchors``: the anchors of each row that other rows have, too."""
     def convert(part: pa.RecordBatch, codes: _Codes) -> list[pa.Array]:
         found = [np.unique(_anchors(codes.of(t), window)[0]) for t in part.column("text").to_pylist()]
         return [pa.array(_joined(found)), pa.array(np.repeat(part.column("row").to_numpy(), list(map(len, found))))]
@@ -149,9 +149,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc
 
     rows = docs.select(F.col(id_col).alias("id"), row_key(F.col(id_col), F.col(text_col)).alias("row"),
                        F.col(text_col).cast("binary").alias("text"))
-    named = rows.where(F.col("id").isNotNull())
-    shared = _shared_anchors(named, window)
-    repeats = _repeats(_segments(named.join(shared, F.col("row") == F.col("of"), "inner"), window), window)
+    shared = _shared_anchors(rows.where(F.col("id").isNotNull()), window)
+    # this join and the last one shuffle the texts alike, so Spark shuffles them once
+    repeats = _repeats(_segments(rows.join(shared, F.col("row") == F.col("of"), "inner"), window), window)
     removed = repeats.groupBy(F.col("row").alias("of")).agg(F.collect_set(F.struct("start", "stop")).alias("removed"))
 
     def convert(part: pa.RecordBatch, codes: _Codes) -> list[pa.Array]:
