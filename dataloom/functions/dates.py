@@ -62,7 +62,7 @@ def format_date(c: Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
 
 def format_amount(c: Column, places: int = 2) -> Column:
     """Rounded half up, with comma thousands separators."""
-    return F.format_number(c, places)
+    return F.format_number(F.round(c.cast("decimal(38,10)"), places), places)
 
 
 def age_in_years(dob: Column, as_of: Column) -> Column:

@@ -167,7 +167,7 @@ def category_fee_card(spark: SparkSession, base: str) -> DataFrame:
     """Fee per purchase from the category rate card, default rate elsewhere."""
     card = rules.rate_card(spark, CATEGORY_FEE_RATES)
     rows = _distinct(spark, base, "category", "amt").where(F.col("amt").isNotNull())
-    priced = rules.apply_rate_card(rows, card, "category", "amt", DEFAULT_FEE_RATE)
+    priced = rules.apply_rate_card(rows, F.broadcast(card), "category", "amt", DEFAULT_FEE_RATE)
     return priced.select("txnid", "category", "amt", "rate", "fee")
 
 

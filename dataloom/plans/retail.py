@@ -230,7 +230,7 @@ FROM c LEFT JOIN (SELECT custid, count(*) AS n, sum(amt) AS total FROM p GROUP B
 
 def customers_with_purchases(spark: SparkSession, base: str) -> DataFrame:
     """Cleansed customers with at least one purchase, each once (semi join)."""
-    return (_cleansed(spark, base).join(table(spark, base, "purchases").select("custid"), "custid", "left_semi")
+    return (_cleansed(spark, base).join(table(spark, base, "purchases").select("custid").distinct(), "custid", "left_semi")
             .select("custid", "custfname", "custprofession"))
 
 
@@ -248,7 +248,7 @@ def customers_not_in_purchases(spark: SparkSession, base: str) -> DataFrame:
     """
     customers = _cleansed(spark, base).select("custid")
     purchase_ids = table(spark, base, "purchases").select("custid")
-    anti = customers.join(purchase_ids.where(F.col("custid").isNotNull()), "custid", "left_anti")
+    anti = customers.join(purchase_ids.where(F.col("custid").isNotNull()).distinct(), "custid", "left_anti")
     has_null = purchase_ids.agg(F.coalesce(F.max(F.col("custid").isNull().cast("int")), F.lit(0)))
     return anti.where(has_null.scalar() == 0).select("custid")
 

@@ -75,7 +75,7 @@ def sensor_lost_values(spark: SparkSession, base: str) -> DataFrame:
     raw = table(spark, base, "sensor_readings")
     readings, _ = tidy(raw)
     present = raw.where(F.col("prod_id").isNotNull() & (F.col("prod_id") != "")).select("prod_id").distinct()
-    return present.join(readings.select("prod_id"), "prod_id", "left_anti")
+    return present.join(readings.select("prod_id").distinct(), "prod_id", "left_anti")
 
 
 SENSOR_LOST_VALUES_SQL = _TIDY_SQL + """
@@ -102,4 +102,4 @@ def sensor_pipeline(raw: DataFrame) -> dict[str, DataFrame]:
     readings, conflicts = tidy(raw)
     present = raw.where(F.col("prod_id").isNotNull() & (F.col("prod_id") != "")).select("prod_id").distinct()
     return {"readings": readings, "conflicts": conflicts, "non_numeric": find_non_numeric(raw, "value"),
-            "lost": present.join(readings.select("prod_id"), "prod_id", "left_anti")}
+            "lost": present.join(readings.select("prod_id").distinct(), "prod_id", "left_anti")}

@@ -61,20 +61,15 @@ def parse_delimited(lines: DataFrame, schema, sep: str = ",", value: str = "valu
     and ``_bad``. Parsing is per line, so it never depends on which columns are used later.
     """
     schema = as_schema(schema)
-    parts = F.split(F.col(value), re.escape(sep), -1)
-    fields = []
-    bad = F.size(parts) != F.lit(len(schema.fields))
-    for i, field in enumerate(schema.fields):
-        raw = F.get(parts, i)
-        text = F.nullif(raw, F.lit(""))
-        if isinstance(field.dataType, T.StringType):
-            typed = text
-        else:
-            typed = text.try_cast(field.dataType)
-            bad = bad | (text.isNotNull() & typed.isNull())
-        fields.append(typed.alias(field.name))
-    return lines.select(*keep, *fields, F.size(parts).alias("_field_count"),
-                        F.col(value).alias("_raw"), bad.alias("_bad"))
+    flagged = T.StructType([*schema.fields, T.StructField(CORRUPT_COLUMN, T.StringType())])
+    row = F.from_csv(F.col(value), flagged.simpleString()[len("struct<"):-1].replace(":", " "),
+                     {"sep": sep, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    # separators with an even number of quotes after them stand between fields
+    count = F.size(F.split(F.col(value), re.escape(sep) + r'(?=(?:[^"]*"[^"]*")*[^"]*$)', -1))
+    parsed = lines.withColumn("_row", row)
+    return parsed.select(*keep, *[F.col("_row")[f.name].alias(f.name) for f in schema.fields],
+                         count.alias("_field_count"), F.col(value).alias("_raw"),
+                         (F.col("_row")[CORRUPT_COLUMN].isNotNull() | (count != len(schema.fields))).alias("_bad"))
 
 
 def read_with_policy(spark: SparkSession, path: str | Sequence[str], schema, mode: str = "permissive",
@@ -216,9 +211,9 @@ def union_aligned(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def query_files(spark: SparkSession, fmt: str, path: str, sql: str, alias: str = "src") -> DataFrame:
-    """Run SQL directly over files; ``sql`` refers to the files as ``alias``."""
-    relation = f"{fmt}.`{path}`"
-    return spark.sql(re.sub(rf"\b{re.escape(alias)}\b", relation, sql))
+    """Run SQL over files; ``sql`` refers to them as ``alias``, which stays behind as a temporary view."""
+    spark.read.format(fmt).load(path).createOrReplaceTempView(alias)
+    return spark.sql(sql)
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:

@@ -239,3 +239,28 @@ def test_literal_rows_views_and_tables(spark):
     table_sinks.ensure_database(spark, "io_tests")
     table_sinks.save_table(lookup, "io_tests.lookup")
     assert sources.read_table(spark, "io_tests.lookup").count() == 2
+
+
+def test_quoted_fields_under_every_policy(spark, tmp_path):
+    path = tmp_path / "quoted.csv"
+    path.write_text('1,"Smith, Ann",30\n2,"Lee",31\n3,Short\n4,Poe,old\n')
+    schema = "id int, name string, age int"
+    good = [(1, "Smith, Ann", 30), (2, "Lee", 31)]
+    rows = [tuple(r) for r in sources.read_with_policy(spark, str(path), schema, "permissive").orderBy("id").collect()]
+    assert rows == [*good, (3, "Short", None), (4, "Poe", None)]
+    assert sorted(map(tuple, sources.read_with_policy(spark, str(path), schema, "dropmalformed").collect())) == good
+    with pytest.raises(Exception, match="malformed record"):
+        sources.read_with_policy(spark, str(path), schema, "failfast").collect()
+    clean, rejects = sources.quarantine(spark, str(path), schema)
+    assert sorted(map(tuple, clean.collect())) == good
+    assert sorted(r["_field_count"] for r in rejects.collect()) == [2, 3]
+
+
+def test_sql_over_files_may_name_the_alias_in_text(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "t"))
+    assert sources.query_files(spark, "parquet", str(tmp_path / "t"), "select 'src' as a, count(*) as n from src").first() == ("src", 3)
+
+
+def test_amounts_round_half_up(spark):
+    from dataloom.functions.dates import format_amount
+    assert spark.sql("select 0.125D as x").select(format_amount(F.col("x"))).first()[0] == "0.13"
