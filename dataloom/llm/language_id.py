@@ -40,6 +40,7 @@ def grams(text: str) -> Iterator[np.ndarray]:
     The text is lower-cased, everything but letters becomes one blank, and a blank is put at both ends.
     """
     points, rest = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32), np.zeros(1, np.uint64)
+    found = False
     for start in range(0, len(points), PIECE):
         letters = np.r_[rest, _letters()[points[start:start + PIECE]]].astype(np.uint64)
         if start + PIECE >= len(points):
@@ -47,8 +48,9 @@ def grams(text: str) -> Iterator[np.ndarray]:
         letters = letters[np.r_[True, (letters[1:] != 0) | (letters[:-1] != 0)]]
         count = len(letters) - GRAM + 1
         if count > 0:
+            found = True
             yield sum(letters[i:i + count] << np.uint64(16 * i) for i in range(GRAM))
-        elif start == 0 and len(letters) > 2:  # a word shorter than an n-gram
+        elif start + PIECE >= len(points) and len(letters) > 2 and not found:  # a word shorter than an n-gram
             yield np.array([sum(int(x) << 16 * i for i, x in enumerate(letters))], np.uint64) & np.uint64((1 << 64) - 1)
         rest = letters[-(GRAM - 1):]
 
