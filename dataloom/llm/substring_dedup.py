@@ -66,16 +66,22 @@ def _joined(parts: list[np.ndarray], dtype: type = np.int64) -> np.ndarray:
     return np.concatenate([np.empty(0, dtype), *parts])
 
 
-def _shared_anchors(rows: DataFrame, window: int) -> DataFrame:
-    """``of, anchors``: the anchors of each row that other rows have, too."""
+def _shared_anchors(rows: DataFrame, window: int, tree_rows: int) -> DataFrame:
+    """``of, anchors, common``: the anchors of each row that other rows have, too.
+
+    Those of more than ``tree_rows`` rows are in ``common``, the others in ``anchors``.
+    """
     def convert(part: pa.RecordBatch, codes: _Codes) -> list[pa.Array]:
         found = [np.unique(_anchors(codes.of(t), window)[0]) for t in part.column("text").to_pylist()]
         return [pa.array(_joined(found)), pa.array(np.repeat(part.column("row").to_numpy(), list(map(len, found))))]
 
     anchors = _map_texts(rows.select("row", "text"), "anchor bigint, row bigint", convert)
     group = Window.partitionBy("anchor")
-    shared = anchors.withColumns({"low": F.min("row").over(group), "high": F.max("row").over(group)}).where("low < high")
-    return shared.groupBy(F.col("row").alias("of")).agg(F.collect_set("anchor").alias("anchors"))
+    shared = anchors.withColumns({"low": F.min("row").over(group), "high": F.max("row").over(group),
+                                  "n": F.count(F.lit(1)).over(group)}).where("low < high")
+    is_common = F.col("n") > tree_rows
+    return shared.groupBy(F.col("row").alias("of")).agg(F.collect_set(F.when(~is_common, F.col("anchor"))).alias("anchors"),
+                                                        F.collect_set(F.when(is_common, F.col("anchor"))).alias("common"))
 
 
 def _segments(rows: DataFrame, window: int) -> DataFrame:
@@ -96,7 +102,34 @@ def _segments(rows: DataFrame, window: int) -> DataFrame:
 
     schema = T.StructType([T.StructField("anchor", T.LongType()), rows.schema["id"], T.StructField("row", T.LongType()),
                            T.StructField("start", T.IntegerType()), T.StructField("words", T.BinaryType())])
-    return _map_texts(rows.select("id", "row", "text", "anchors"), schema, convert)
+    return _map_texts(rows.select("id", "row", "text", "anchors", "common"), schema, convert)
+
+
+def _common_repeats(rows: DataFrame, window: int) -> DataFrame:
+    """Like ``_repeats``, for the windows of anchors that are too common for one tree.
+
+    Here the prefix that splits the suffixes is the whole window, so a group is a single tree node. The smallest
+    id of each node is aggregated before the shuffle, and the join back can split a node of very many rows.
+    """
+    def convert(part: pa.RecordBatch, codes: _Codes) -> list[pa.Array]:
+        start, nodes, of = [], [], []
+        for i, (text, common) in enumerate(zip(part.column("text").to_pylist(), part.column("common"))):
+            own = codes.of(text)
+            hashes, first, last = _anchors(own, window)
+            keep = np.isin(hashes, common.values.to_numpy())
+            at = [k for a, b in zip(first[keep].tolist(), last[keep].tolist()) for k in range(a, b + 1)]
+            start += at
+            of += [i] * len(at)
+            nodes += [xxhash.xxh3_128_digest(own[k:k + window].tobytes()) for k in at]
+        of = pa.array(of, pa.int64())
+        return [pa.array(nodes, pa.binary()), part.column("id").take(of), part.column("row").take(of), pa.array(start, pa.int32())]
+
+    schema = T.StructType([T.StructField("node", T.BinaryType()), rows.schema["id"], T.StructField("row", T.LongType()),
+                           T.StructField("start", T.IntegerType())])
+    windows = _map_texts(rows.select("id", "row", "text", "anchors", "common"), schema, convert)
+    first = windows.groupBy(F.col("node").alias("of")).agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    repeated = windows.join(first.hint("rebalance"), F.col("node") == F.col("of"), "inner").where("first < id")
+    return repeated.select("row", "start", (F.col("start") + window).alias("stop"))
 
 
 def _repeats(segments: DataFrame, window: int) -> DataFrame:
@@ -133,9 +166,13 @@ def _repeats(segments: DataFrame, window: int) -> DataFrame:
     return ordered.mapInArrow(find, "row bigint, start int, stop int")
 
 
-def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text",
+                           tree_rows: int = 20_000) -> DataFrame:
     """Documents without passages that an earlier one has: ``id, n_words, n_removed, kept``, a row per row of ``docs``.
 
+    One tree holds the passages of up to ``tree_rows`` documents; larger groups are split by longer prefixes.
+    The result is the same for any value.
+
     Words end at ASCII white space and are compared unchanged. A word goes if a run of ``window`` words of its
     document covers it that also starts in a document with a smaller id; runs are judged on the input, not on
     what is left. ``kept`` holds the other words, joined by single blanks.
@@ -149,9 +186,11 @@ def drop_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "doc
 
     rows = docs.select(F.col(id_col).alias("id"), row_key(F.col(id_col), F.col(text_col)).alias("row"),
                        F.col(text_col).cast("binary").alias("text"))
-    shared = _shared_anchors(rows.where(F.col("id").isNotNull()), window)
-    # this join and the last one shuffle the texts alike, so Spark shuffles them once
+    shared = _shared_anchors(rows.where(F.col("id").isNotNull()), window, tree_rows)
+    # these joins and the last one shuffle the texts alike, so Spark shuffles them once
     repeats = _repeats(_segments(rows.join(shared, F.col("row") == F.col("of"), "inner"), window), window)
+    common = shared.where(F.size("common") > 0).hint("rebalance")
+    repeats = repeats.union(_common_repeats(rows.join(common, F.col("row") == F.col("of"), "inner"), window))
     removed = repeats.groupBy(F.col("row").alias("of")).agg(F.collect_set(F.struct("start", "stop")).alias("removed"))
 
     def convert(part: pa.RecordBatch, codes: _Codes) -> list[pa.Array]:

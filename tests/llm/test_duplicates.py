@@ -105,8 +105,9 @@ def test_repeated_passages_match_brute_force(spark):
     for i, w in words:
         gone = {k + j for k in range(len(w) - window + 1) if i is not None and first[tuple(w[k:k + window])] < i for j in range(window)}
         want.append((i, len(w), len(gone), " ".join(x for k, x in enumerate(w) if k not in gone)))
-    got = [tuple(r) for r in substring_dedup.drop_repeated_passages(documents(spark, texts), window).collect()]
-    assert sorted(got, key=str) == sorted(want, key=str)
+    for tree_rows in (20_000, 10, 0):  # all in trees, some, none
+        got = [tuple(r) for r in substring_dedup.drop_repeated_passages(documents(spark, texts), window, tree_rows=tree_rows).collect()]
+        assert sorted(got, key=str) == sorted(want, key=str)
     assert substring_dedup.drop_repeated_passages(documents(spark, [])).count() == 0
 
 
