@@ -47,8 +47,8 @@ def apply_rate_card(df: DataFrame, rates: DataFrame, on: str, quantity: str, def
 
 
 def rate_card(spark, rates: Mapping[str, float], key: str = "category", rate_col: str = "rate") -> DataFrame:
-    """A rate card table from a mapping."""
-    return spark.createDataFrame([(k, float(v)) for k, v in rates.items()], f"{key} string, {rate_col} double")
+    """A rate card table from a mapping. Joins broadcast it, as the mapping bounds its size."""
+    return F.broadcast(spark.createDataFrame([(k, float(v)) for k, v in rates.items()], f"{key} string, {rate_col} double"))
 
 
 def run_payroll(staff: DataFrame, dept: str, salary: str, profit: float, share: float,

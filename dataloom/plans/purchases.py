@@ -167,7 +167,7 @@ def category_fee_card(spark: SparkSession, base: str) -> DataFrame:
     """Fee per purchase from the category rate card, default rate elsewhere."""
     card = rules.rate_card(spark, CATEGORY_FEE_RATES)
     rows = _distinct(spark, base, "category", "amt").where(F.col("amt").isNotNull())
-    priced = rules.apply_rate_card(rows, F.broadcast(card), "category", "amt", DEFAULT_FEE_RATE)
+    priced = rules.apply_rate_card(rows, card, "category", "amt", DEFAULT_FEE_RATE)
     return priced.select("txnid", "category", "amt", "rate", "fee")
 
 
@@ -278,20 +278,18 @@ SELECT txnid, purchase_date, custid, amt, category, product, city, state, spendb
 """, d=DATED_PURCHASES_SQL)
 
 
-def purchase_required_columns_gate(spark: SparkSession, base: str) -> DataFrame:
-    """Null counts of the required purchase columns; the load runs only when all are zero.
+REQUIRED_COLUMNS = ["txnid", "dt", "custid", "amt"]
 
-    When a required column holds a null the load is refused and nothing is written.
-    """
-    purchases = _purchases(spark, base)
-    required = ["txnid", "dt", "custid", "amt"]
-    counts = quality.null_counts(spark, purchases, required)
-    try:
-        quality.enforce_not_null(purchases, required)
-    except quality.QualityGateError:
-        return counts
-    file_sinks.write_parquet(purchases, f"{run_dir(spark, 'purchase_required_columns_gate')}/purchases")
-    return counts
+
+def load_complete_purchases(purchases: DataFrame, path: str) -> None:
+    """Write purchases to ``path``. A null in a required column raises ``QualityGateError``, and nothing is written."""
+    quality.enforce_not_null(purchases, REQUIRED_COLUMNS)
+    file_sinks.write_parquet(purchases, path)
+
+
+def purchase_required_columns_gate(spark: SparkSession, base: str) -> DataFrame:
+    """Null counts of the required purchase columns, which tell whether ``load_complete_purchases`` accepts a load."""
+    return quality.null_counts(spark, _purchases(spark, base), REQUIRED_COLUMNS)
 
 
 PURCHASE_REQUIRED_COLUMNS_GATE_SQL = """

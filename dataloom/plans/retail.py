@@ -278,12 +278,18 @@ WHERE NOT EXISTS (SELECT 1 FROM patrons c WHERE c.custid = p.custid)
 
 
 def customer_purchase_full_join(spark: SparkSession, base: str) -> DataFrame:
-    """Full outer join of cleansed customers and distinct purchases on customer id."""
+    """Full outer join of cleansed customers and distinct purchases on customer id.
+
+    Spark cannot split a busy customer in a full join. So purchases are left-joined to customers, which it can
+    split, and the customers without a purchase are added.
+    """
     c = _cleansed(spark, base).select(F.col("custid").alias("cust_custid"), "custprofession")
-    p = distinct_purchases(table(spark, base, "purchases"), "custid", "amt").select(
-        "txnid", F.col("custid").alias("txn_custid"), "amt")
-    return c.join(p, c["cust_custid"] == p["txn_custid"], "full").select(
-        "cust_custid", "custprofession", "txnid", "txn_custid", "amt")
+    purchases = table(spark, base, "purchases")
+    p = distinct_purchases(purchases, "custid", "amt").select("txnid", F.col("custid").alias("txn_custid"), "amt")
+    sales = p.join(c.hint("rebalance"), F.col("txn_custid") == F.col("cust_custid"), "left")
+    idle = c.join(purchases.select(F.col("custid").alias("txn_custid")).distinct(),
+                  F.col("cust_custid") == F.col("txn_custid"), "left_anti")
+    return sales.select("cust_custid", "custprofession", "txnid", "txn_custid", "amt").unionByName(idle, allowMissingColumns=True)
 
 
 CUSTOMER_PURCHASE_FULL_JOIN_SQL = with_ctes("""
