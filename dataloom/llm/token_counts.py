@@ -75,8 +75,9 @@ def count_tokens(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
             found = []
             for text in batch.column("text").to_pylist():
                 words = Counter(SPLIT.findall(text or ""))
-                for word in words.keys() - known.keys():
-                    known[word] = trie.count(word.encode())
+                for word in words:
+                    if word not in known:
+                        known[word] = trie.count(word.encode())
                 found.append((sum(words.values()), sum(known[w] * n for w, n in words.items())))
                 if len(trie.best) > MAX_NODES:
                     trie.clear()
