@@ -6,10 +6,12 @@ import random
 import re
 import string
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Start, kind and end of a found secret, in code points; the end is exclusive.
@@ -227,12 +229,22 @@ def fit(texts: Sequence[str], steps: int = 60, piece: int = 32, rate: float = 0.
 
 
 def learn(docs: DataFrame, sample: int = 400, id_col: str = "doc_id", text_col: str = "text") -> SecretTagger:
-    """Fit the tagger on up to ``sample`` documents with a likely secret and as many others, by a hash of their ids."""
+    """Fit the tagger on up to ``sample`` documents with a likely secret and as many others, by a hash of their ids.
+
+    The hashes are ranked first, so that only the chosen texts reach the Spark driver, however many partitions
+    there are. Repeated rows count once. Texts of 20,000 characters and more are not chosen.
+    """
     likely = F.col(text_col).rlike("(?i)password|passwd|secret|token|api_?key|[0-9a-f]{24}|AKIA")
-    rows = docs.where(F.length(text_col) > 0).select(F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("draw"), likely.alias("likely"))
-    texts = [r["text"] for part in (rows.where("likely"), rows.where("not likely"))
-             for r in part.where(F.length("text") < 20_000).orderBy("draw").limit(sample).collect()]
-    return fit(texts)
+    rows = docs.where(F.length(text_col).between(1, 19_999)).select(
+        F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("draw"), likely.alias("likely"))
+    place = F.row_number().over(Window.partitionBy("likely").orderBy("draw"))
+    last = (rows.select("likely", "draw").withColumn("place", place).where(F.col("place") <= sample)
+            .groupBy("likely").agg(F.max("draw").alias("draw")).collect())
+    if not last:
+        return fit([])
+    chosen = reduce(or_, ((F.col("draw") <= r["draw"]) & (F.col("likely") == r["likely"]) for r in last))
+    texts = rows.where(chosen).dropDuplicates(["draw"]).collect()
+    return fit([r["text"] for r in sorted(texts, key=lambda r: (not r["likely"], r["draw"]))])
 
 
 def find_secrets(docs: DataFrame, tagger: SecretTagger, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

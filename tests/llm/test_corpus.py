@@ -137,3 +137,15 @@ def test_pipeline_stages_keep_the_document_columns(spark, odd_dir):
         assert docs.columns == columns
         assert 0 < docs.count() <= rows
     assert corpus_pipeline.run(spark, odd_dir).columns == ["doc_id", "ids", "decoded"]
+
+
+def test_secret_training_takes_a_fixed_number_of_texts_of_each_kind(spark, monkeypatch):
+    monkeypatch.setattr(secrets, "fit", lambda texts: texts)
+    plain, likely = [f"plain {i}" for i in range(50)], [f"token {i}" for i in range(50)]
+    rows = [*enumerate(plain + likely), *[(7, "plain 7")] * 30, (None, "token of no id"), (200, None), (201, ""), (202, "x" * 20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    every = secrets.learn(docs, sample=1000)
+    assert len(every) == 101 and set(every[:51]) == {*likely, "token of no id"} and set(every[51:]) == set(plain)
+    some = secrets.learn(docs.dropDuplicates(), sample=5)
+    assert some == every[:5] + every[51:56]
+    assert secrets.learn(docs.limit(0)) == []
