@@ -9,7 +9,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from dataloom.plans import crm, insurance, media, profiles, quotes, retail, sensors
+from dataloom.operators.quality import QualityGateError
+from dataloom.plans import crm, insurance, media, profiles, purchases, quotes, retail, sensors
 from dataloom.plans.common import table
 from dataloom.sources.jdbc import embedded_derby, write_jdbc
 from tests.conftest import data_root
@@ -146,3 +147,35 @@ def test_month_publish_rerun_and_partial_reload(spark, tiny, out_dir):
     assert after.where(F.col("purchase_month") == "2024-06").count() == 1
     assert after.where(F.col("purchase_month") != "2024-06").count() == \
         load.where(F.col("purchase_month") != "2024-06").count()
+
+
+def test_unreadable_mark_stops_the_upsert(spark, out_dir):
+    target = crm.UpsertTarget(spark, out_dir, "dataloom_unreadable_mark_test")
+    assert target.mark() is None
+    os.makedirs(f"{out_dir}/high_water_marks")
+    with open(f"{out_dir}/high_water_marks/part-0.txt.gz", "wb") as file:
+        file.write(b"not compressed")  # a damaged file, made up for this test
+    with pytest.raises(Exception):
+        target.mark()
+
+
+def test_load_with_nulls_in_required_columns_writes_nothing(spark, out_dir):
+    schema = "txnid long, dt string, custid long, amt double"
+    good, bad = [(1, "01-02-2024", 7, 5.0)], [(2, None, 7, 5.0)]
+    with pytest.raises(QualityGateError):
+        purchases.load_complete_purchases(spark.createDataFrame(good + bad, schema), f"{out_dir}/refused")
+    assert not os.path.exists(f"{out_dir}/refused")
+    purchases.load_complete_purchases(spark.createDataFrame(good, schema), f"{out_dir}/loaded")
+    assert spark.read.parquet(f"{out_dir}/loaded").count() == 1
+
+
+def test_purchase_trend_compares_with_the_previous_purchase(spark, out_dir):
+    rows = [(5, "01-03-2024", 1, 8.0), (1, "01-02-2024", 1, 9.0), (2, "01-02-2024", 1, 9.0), (3, "01-02-2024", 1, None),
+            (4, "01-03-2024", 1, 7.0), (6, "01-04-2024", 1, 2.5), (9, "12-31-2023", 2, 1.0), (10, "01-01-2024", None, 1.0)]
+    table_rows = spark.createDataFrame(rows, "txnid long, dt string, custid long, amt double")
+    for name in ("category", "product", "city", "state", "spendby"):
+        table_rows = table_rows.withColumn(name, F.lit("x"))
+    table_rows.write.parquet(f"{out_dir}/purchases.parquet")
+    got = {r["txnid"]: r["trend"] for r in purchases.purchase_trend(spark, out_dir).collect()}
+    assert got == {1: "very first trans", 2: "no change", 3: None, 4: None, 5: "purchase increased", 6: "purchase decreased",
+                   9: "very first trans"}
