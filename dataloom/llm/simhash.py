@@ -15,8 +15,9 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dataloom.llm.components import connected_components
 from dataloom.llm.tables import written
@@ -49,16 +50,17 @@ def fingerprint(text: bytes | None, shingle: int) -> int:
     return int(np.packbits(2 * bits > count, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, fingerprint`` for every row; the 64 bits are held in a signed bigint."""
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+def fingerprints(docs: DataFrame, shingle: int, id_col: str = "doc_id", text_col: str = "text", *keep: Column) -> DataFrame:
+    """``id``, the columns ``keep`` and ``fingerprint`` for every row; the 64 bits are held in a signed bigint."""
+    rows = docs.select(F.col(id_col).alias("id"), *keep, F.col(text_col).cast("binary").alias("__text"))
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([fingerprint(t.as_py(), shingle) for t in batch.column("text")], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found.view(np.int64))], ["id", "fingerprint"])
+            found = np.array([fingerprint(t.as_py(), shingle) for t in batch.column("__text")], np.uint64)
+            kept = batch.drop_columns(["__text"])
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(found.view(np.int64))], [*kept.schema.names, "fingerprint"])
 
-    return rows.mapInArrow(convert, f"id {docs.schema[id_col].dataType.simpleString()}, fingerprint bigint")
+    return rows.mapInArrow(convert, T.StructType([*rows.drop("__text").schema, T.StructField("fingerprint", T.LongType())]))
 
 
 def _flips(bits: int, width: int) -> np.ndarray:
@@ -170,9 +172,11 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, i
                          text_col: str = "text") -> DataFrame:
     """The document with the smallest id of every group of near-duplicates, with all its columns.
 
-    Rows that repeat this id all stay, as do rows without an id.
+    Rows that repeat this id all stay, as do rows without an id. Different texts may share an id: each is
+    judged by its own group.
     """
     found = near_duplicates(docs, shingle, distance, id_col, text_col)
-    dropped = found.where("id <> component_id").select(F.col("id").alias("dropped_id")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("row_id"))
-    return rows.join(dropped, F.col("row_id") == F.col("dropped_id"), "left_anti").select("row.*")
+    dropped = found.where("id <> component_id").select(F.col("id").alias("dropped_id"), F.col("fingerprint").alias("dropped_print")).distinct()
+    rows = fingerprints(docs, shingle, id_col, text_col, F.struct("*").alias("row"))
+    copies = (F.col("id") == F.col("dropped_id")) & (F.col("fingerprint") == F.col("dropped_print"))
+    return rows.join(dropped, copies, "left_anti").select("row.*")

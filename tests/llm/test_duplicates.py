@@ -90,6 +90,13 @@ def test_simhash_of_odd_texts(spark):
     assert simhash.drop_near_duplicates(docs).columns == docs.columns
 
 
+def test_a_copy_does_not_take_other_texts_of_its_id_along(spark):
+    text, other = (" ".join(f"{c}{i}" for i in range(400)) for c in "vw")
+    docs = documents(spark, [(1, text), (2, text + " end"), (2, other), (3, other + " end"), (None, text)])
+    kept = [(r["doc_id"], r["text"]) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == [(1, text), (2, other), (None, text)]
+
+
 def test_repeated_passages_match_brute_force(spark):
     rnd = random.Random(2)
     passages = [[rnd.choice("abcdefgh") * rnd.randint(1, 3) for _ in range(n)] for n in (5, 6, 9, 20, 40)]
