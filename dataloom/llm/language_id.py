@@ -16,8 +16,8 @@ from pyspark.sql import types as T
 GRAM = 4
 # An n-gram belongs to a language if it makes up this share of its n-grams, so a language has 20,000 at most.
 MIN_SHARE = 5e-5
-# Slots and hash functions of the filter, and the languages that its bitmasks hold.
-SLOT_BITS, MULTIPLIERS, MAX_LANGUAGES = 18, (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F), 64
+# Slots and hash functions of the filter, and the languages that one word of its bitmasks holds.
+SLOT_BITS, MULTIPLIERS, WORD = 18, (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F), 64
 # Texts are read in pieces of this many characters.
 PIECE = 1 << 20
 UNDETERMINED = "und"
@@ -63,17 +63,16 @@ class LanguageFilter:
     """A Bloom filter whose slots are bitmasks: one lookup tells all languages that may have an n-gram."""
 
     def __init__(self, profiles: dict[str, np.ndarray]):
-        """``profiles``: the n-gram codes of each language, at most 64 languages."""
-        if len(profiles) > MAX_LANGUAGES:
-            raise ValueError(f"{len(profiles)} languages; a bitmask holds {MAX_LANGUAGES}")
+        """``profiles``: the n-gram codes of each language. Every 64 languages add a word to the bitmasks."""
         self.languages = sorted(profiles)
-        self.masks = np.zeros(1 << SLOT_BITS, np.uint64)
-        for bit, language in enumerate(self.languages):
+        self.masks = np.zeros((-(-len(profiles) // WORD), 1 << SLOT_BITS), np.uint64)
+        # word and bit of each language
+        self.places = [(i // WORD, np.uint64(1 << i % WORD)) for i in range(len(self.languages))]
+        for (word, bit), language in zip(self.places, self.languages):
             for slots in _slots(profiles[language]):
-                self.masks[slots] |= np.uint64(1 << bit)
+                self.masks[word, slots] |= bit
         # chance that an n-gram of none of a language's own passes for one
-        self.false_rate = np.array([((self.masks >> np.uint64(b)) & np.uint64(1)).mean() ** len(MULTIPLIERS)
-                                    for b in range(len(self.languages))])
+        self.false_rate = np.array([(self.masks[word] & bit != 0).mean() ** len(MULTIPLIERS) for word, bit in self.places])
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language with the most n-grams, after the expected false positives are taken off, and its
@@ -81,8 +80,8 @@ class LanguageFilter:
         hits, total = np.zeros(len(self.languages)), 0
         for codes in grams(text or ""):
             first, second = _slots(codes)
-            found = self.masks[first] & self.masks[second]
-            hits += [np.count_nonzero(found & np.uint64(1 << b)) for b in range(len(self.languages))]
+            found = [mask[first] & mask[second] for mask in self.masks]
+            hits += [np.count_nonzero(found[word] & bit) for word, bit in self.places]
             total += len(codes)
         if not total or not self.languages:
             return UNDETERMINED, 0.0
@@ -125,7 +124,7 @@ def predict(docs: DataFrame, model: LanguageFilter, *keep: Column, text_col: str
 
     Only the text is an input of the prediction. An empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # of fixed size
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # 2 MB for every 64 languages
     rows = docs.select(*keep, F.col(text_col).alias("__text"))
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

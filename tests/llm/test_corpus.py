@@ -113,6 +113,16 @@ def test_languages_of_held_out_documents(spark, sf01):
     assert language_id.drop_unidentified(odd, language_id.learn(documents(spark, []))).count() == 5
 
 
+def test_more_languages_than_a_word_has_bits(spark):
+    # made-up languages, each with words of its own
+    rnd = random.Random(6)
+    words = {f"l{i:03}": ["".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(20)] for i in range(150)}
+    docs = documents(spark, [(i, " ".join(rnd.choices(words[lang], k=50)), lang, None) for i, lang in enumerate([*words] * 4)])
+    model = language_id.learn(docs.where("doc_id < 450"))
+    found = language_id.predict(docs.where("doc_id >= 450"), model, F.col("lang")).collect()
+    assert len(found) == 150 and all(r["lang"] == r["lang_pred"] for r in found)
+
+
 def test_secrets_keep_pattern_matches_and_add_others(spark):
     # all credentials here are made up for the test
     rnd = random.Random(5)
