@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from functools import cache
+from unicodedata import east_asian_width
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,9 @@ from pyspark.sql import types as T
 
 # Characters per n-gram; runs of anything but letters count as one blank.
 GRAM = 4
+# Marks the letters of scripts with thousands of signs (Han, Kana, Hangul), each of which is an n-gram of its own:
+# hardly any four of them in a row are frequent.
+WIDE = 1 << 31
 # An n-gram belongs to a language if it makes up this share of its n-grams, so a language has 20,000 at most.
 MIN_SHARE = 5e-5
 # Slots and hash functions of the filter, and the languages that one word of its bitmasks holds.
@@ -25,12 +29,12 @@ UNDETERMINED = "und"
 
 @cache
 def _letters() -> np.ndarray:
-    """For every code point its lower-case letter, or 0 if it is no letter."""
+    """For every code point its lower-case letter, marked if it is wide, or 0 if it is no letter."""
     table = np.zeros(sys.maxunicode + 1, np.uint32)
     for c in range(sys.maxunicode + 1):
         ch = chr(c)
         if ch.isalpha():
-            table[c] = ord(ch.lower()[0])
+            table[c] = ord(ch.lower()[0]) | (WIDE if east_asian_width(ch) == "W" else 0)
     return table
 
 
@@ -38,11 +42,18 @@ def grams(text: str) -> Iterator[np.ndarray]:
     """Codes of all n-grams of a text, piece by piece; nothing for a text without letters.
 
     The text is lower-cased, everything but letters becomes one blank, and a blank is put at both ends.
+    Wide letters come one by one and are blanks to the others.
     """
     points, rest = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32), np.zeros(1, np.uint64)
     found = False
     for start in range(0, len(points), PIECE):
-        letters = np.r_[rest, _letters()[points[start:start + PIECE]]].astype(np.uint64)
+        letters = _letters()[points[start:start + PIECE]]
+        wide = letters >= WIDE
+        if wide.any():
+            found = True
+            yield letters[wide].astype(np.uint64)
+            letters[wide] = 0
+        letters = np.r_[rest, letters].astype(np.uint64)
         if start + PIECE >= len(points):
             letters = np.r_[letters, np.zeros(1, np.uint64)]
         letters = letters[np.r_[True, (letters[1:] != 0) | (letters[:-1] != 0)]]
@@ -62,9 +73,12 @@ def _slots(codes: np.ndarray) -> list[np.ndarray]:
 class LanguageFilter:
     """A Bloom filter whose slots are bitmasks: one lookup tells all languages that may have an n-gram."""
 
-    def __init__(self, profiles: dict[str, np.ndarray]):
-        """``profiles``: the n-gram codes of each language. Every 64 languages add a word to the bitmasks."""
-        self.languages = sorted(profiles)
+    def __init__(self, profiles: dict[str, np.ndarray], usual: dict[str, float]):
+        """``profiles``: the n-gram codes of each language. Every 64 languages add a word to the bitmasks.
+
+        ``usual`` is the share of its own texts' n-grams that a language's profile covers.
+        """
+        self.languages, self.usual = sorted(profiles), usual
         self.masks = np.zeros((-(-len(profiles) // WORD), 1 << SLOT_BITS), np.uint64)
         # word and bit of each language
         self.places = [(i // WORD, np.uint64(1 << i % WORD)) for i in range(len(self.languages))]
@@ -115,8 +129,9 @@ def learn(docs: DataFrame, sample: int = 1000, id_col: str = "doc_id", text_col:
 
     counts = texts.mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     share = F.col("n") / F.sum("n").over(Window.partitionBy("lang"))
-    common = counts.withColumn("share", share).where(F.col("share") >= MIN_SHARE).select("lang", "gram").toPandas()
-    return LanguageFilter({lang: codes.to_numpy().view(np.uint64) for lang, codes in common.groupby("lang")["gram"]})
+    common = counts.withColumn("share", share).where(F.col("share") >= MIN_SHARE).select("lang", "gram", "share").toPandas()
+    return LanguageFilter({lang: codes.to_numpy().view(np.uint64) for lang, codes in common.groupby("lang")["gram"]},
+                          common.groupby("lang")["share"].sum().to_dict())
 
 
 def predict(docs: DataFrame, model: LanguageFilter, *keep: Column, text_col: str = "text") -> DataFrame:
@@ -144,11 +159,13 @@ def drop_unidentified(docs: DataFrame, model: LanguageFilter, min_score: float =
                       text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` in a known language, with all their columns.
 
-    Null texts and texts without letters go, and so do texts of ``min_chars`` or more that score below
-    ``min_score``; shorter ones have too few n-grams to tell. A filter without languages drops nothing.
+    Null texts and texts without letters go, and so do texts of ``min_chars`` or more that score below the
+    share ``min_score`` of what is usual in their language; shorter ones have too few n-grams to tell. What is
+    usual differs, as some languages have few frequent n-grams. A filter without languages drops nothing.
     """
     if not model.languages:
         return docs
     found = predict(docs, model, F.struct("*").alias("row"), F.length(text_col).alias("chars"), text_col=text_col)
-    strange = (F.col("lang_pred") == UNDETERMINED) | ((F.col("score") < min_score) & (F.col("chars") >= min_chars))
+    least = F.create_map(*[F.lit(x) for lang, usual in model.usual.items() for x in (lang, min_score * usual)])
+    strange = (F.col("lang_pred") == UNDETERMINED) | ((F.col("score") < least[F.col("lang_pred")]) & (F.col("chars") >= min_chars))
     return found.where(~strange).select("row.*")

@@ -123,6 +123,25 @@ def test_more_languages_than_a_word_has_bits(spark):
     assert len(found) == 150 and all(r["lang"] == r["lang_pred"] for r in found)
 
 
+def test_languages_with_few_frequent_n_grams_stay(spark):
+    # made-up texts: Han signs without spaces, Kana and Han, and many rare words of a syllabary
+    rnd = random.Random(7)
+    signs = {"zh": [chr(0x4e00 + 7 * i) for i in range(2500)], "ja": [chr(c) for c in [*range(0x3042, 0x3090), *range(0x4e00, 0x9000, 14)]],
+             "am": ["".join(chr(0x1200 + rnd.randrange(70)) for _ in range(4)) + " " for _ in range(20_000)]}
+    rows = []
+    for lang, flat, count in (("zh", 5, 300), ("ja", 5, 300), ("am", 900, 80)):
+        weights = [1 / (i + flat) for i in range(len(signs[lang]))]
+        rows += [("".join(rnd.choices(signs[lang], weights, k=count)), lang) for _ in range(200)]
+    docs = documents(spark, [(i, text, lang, None) for i, (text, lang) in enumerate(rows)])
+    model = language_id.learn(docs.where("doc_id % 4 > 0"))
+    assert model.usual["zh"] > 0.9 and model.usual["ja"] > 0.9 and model.usual["am"] < 0.4
+    held_out = docs.where("doc_id % 4 = 0")
+    assert all(r["lang"] == r["lang_pred"] for r in language_id.predict(held_out, model, F.col("lang")).collect())
+    assert language_id.drop_unidentified(held_out, model).count() == 150
+    # a language that was not learned
+    assert language_id.drop_unidentified(documents(spark, [(1, "unknown words " * 40, None, None)]), model).count() == 0
+
+
 def test_secrets_keep_pattern_matches_and_add_others(spark):
     # all credentials here are made up for the test
     rnd = random.Random(5)
