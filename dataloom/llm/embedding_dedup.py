@@ -24,6 +24,8 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def _codebook(points: np.ndarray, size: int, rng: np.random.Generator, rounds: int = 10) -> np.ndarray:
+    if not points.shape[1]:  # the first half of vectors with one component
+        return points[:1]
     centres = points[rng.choice(len(points), min(size, len(points)), replace=False)]
     for _ in range(rounds):
         at = _nearest(points, centres).argmin(1)
@@ -106,12 +108,18 @@ def _compare(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
     return pd.DataFrame(np.concatenate(found, axis=1).T, columns=["a", "b", "n"])
 
 
-def _blocks(index: MultiIndex, vectors: DataFrame) -> DataFrame:
-    """Stored and searching rows by label, cell and block; large cells are split, so that every block is bounded."""
+def _blocks(indexes: dict[int, tuple[int, MultiIndex | None]], vectors: DataFrame) -> DataFrame:
+    """Stored and searching rows by label, cell and block; large cells are split, so that every block is bounded.
+
+    ``indexes`` has the number of the first cell and the index for each length of vectors; without an index
+    they share one cell.
+    """
     def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                yield batch.assign(cells=list(index.visit(_unit(batch["vector"])).astype(np.int32)))
+            for length, part in batch.groupby(batch["vector"].map(len)):
+                first, index = indexes[length]
+                cells = index.visit(_unit(part["vector"])) if index else np.zeros((len(part), 1), np.int64)
+                yield part.assign(cells=list((first + cells).astype(np.int32)))
 
     placed = vectors.select("vec", "label", "vector", "copies")
     placed = written(placed.mapInPandas(convert, T.StructType([*placed.schema, T.StructField("cells", T.ArrayType(T.IntegerType()))])), "cells")
@@ -140,12 +148,13 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.98, recall: float = 0
 
     Equal vectors are compared once. Every distinct vector is stored in its nearest cell and searches as many of
     the nearest cells as ``recall`` needs; what it meets there is verified. Only the codebooks and that number
-    come from a sample of up to ``sample`` vectors. Large cells are compared in blocks, and a block returns
+    come from a sample of up to ``sample`` vectors. Vectors of different lengths never link, and each length has
+    an index of its own. Large cells are compared in blocks, and a block returns
     counts and one link per vector, never all pairs.
 
     Rows with a null label, and null, empty or zero vectors or ones with a null or non-finite component, link
-    with nothing. Vectors whose length is not the commonest one link with equal vectors only. Rows that repeat
-    an id each get a row; an empty table gives none. Other columns are not read, whatever their names.
+    with nothing. Rows that repeat an id each get a row; an empty table gives none. Other columns are not read,
+    whatever their names.
     """
     vector = F.col(vector_col).cast("array<double>")
     usable = (F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False))) & F.exists(vector, lambda x: x != 0)
@@ -154,15 +163,20 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.98, recall: float = 0
     distinct = (rows.where(F.col("vector").isNotNull()).groupBy("label", "vector")
                 .agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies")).withColumn("vec", F.monotonically_increasing_id()))
     distinct = written(distinct, "distinct_vectors")
-    length = distinct.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if length is None:
+    lengths = distinct.groupBy(F.size("vector").alias("length")).count().orderBy("length").collect()
+    if not lengths:
         return rows.select("id", F.lit(0).cast("bigint").alias("n_links"), F.col("id").alias("component_id"))
-    regular = distinct.where(F.size("vector") == length["length"])
-    chosen = regular.select("vector").orderBy(F.xxhash64("vector")).limit(sample).toPandas()["vector"]
-    size = min(max(1, math.ceil(math.sqrt(length["count"] / CELL_ROWS))), math.ceil(math.sqrt(len(chosen))))
-    index = MultiIndex(_unit(chosen), size, min_cosine, recall)
-
-    found = _blocks(index, regular).groupBy("label", "cell", "i", "j").applyInPandas(
+    indexes, cells = {}, 0
+    for length, count in lengths:
+        index = None
+        if count > CELL_ROWS:
+            chosen = distinct.where(F.size("vector") == length).select("vector").orderBy(F.xxhash64("vector")).limit(sample).toPandas()["vector"]
+            size = min(math.ceil(math.sqrt(count / CELL_ROWS)), math.ceil(math.sqrt(len(chosen))))
+            index = MultiIndex(_unit(chosen), size, min_cosine, recall)
+        indexes[length] = cells, index
+        cells += index.cells if index else 1
+
+    found = _blocks(indexes, distinct).groupBy("label", "cell", "i", "j").applyInPandas(
         lambda block: _compare(block, min_cosine), "a bigint, b bigint, n bigint")
     found = written(found, "vector_links")
     counts = found.where("a = b").groupBy("a").agg(F.sum("n").alias("n"))

@@ -138,6 +138,22 @@ def test_near_vectors_match_all_pairs(spark):
     assert embedding_dedup.near_vectors(df.limit(0)).count() == 0
 
 
+def test_vectors_of_every_length_link(spark):
+    rng = np.random.default_rng(4)
+    rows, want = [], {}
+    for length, count in ((1, 300), (5, 20), (8, 400), (12, 350)):
+        base = rng.normal(size=(count // 2, length))
+        vectors = np.concatenate([base, base * 3 + rng.normal(size=base.shape) * 0.1])
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        near = unit @ unit.T >= 0.98
+        np.fill_diagonal(near, False)
+        top = groups_of(np.argwhere(near).tolist(), range(count))
+        want |= {len(rows) + i: (int(near[i].sum()), len(rows) + top[i]) for i in range(count)}
+        rows += [(len(rows) + i, v.tolist(), "a") for i, v in enumerate(vectors)]
+    found = embedding_dedup.near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label string"), recall=1.0)
+    assert {r["id"]: (r["n_links"], r["component_id"]) for r in found.collect()} == want
+
+
 def test_only_two_or_three_bits(spark):
     with pytest.raises(ValueError):
         simhash.near_fingerprints(spark.range(1), 5)
