@@ -1,9 +1,9 @@
-"""Removing passages that repeat across documents, by partitioned suffix trees over words.
+"""Removing passages that repeat across documents, by partitioned tables of word windows.
 
-Only suffixes that can open a repeat enter a tree. Every window of words has an anchor, the short prefix of one
+Only windows that can be a repeat enter a table. Every window of words has an anchor, the short prefix of one
 of its suffixes with the smallest hash, and equal windows have equal anchors. Anchors that occur in one
-document only are dropped. The others split the suffixes into groups, one tree for each anchor. A tree node
-at the depth of a window is a repeated passage, and it remembers the smallest id that reached it.
+document only are dropped. The others split the windows into groups, one table for each anchor. It remembers the
+smallest id that has each window.
 """
 
 from __future__ import annotations
@@ -102,21 +102,21 @@ def _segments(rows: DataFrame, window: int) -> DataFrame:
 def _repeats(segments: DataFrame, window: int) -> DataFrame:
     """``row, start, stop``: words covered by windows that also start in a document with a smaller id.
 
-    The segments of an anchor arrive by id, so the first one to reach a node has the smallest. A tree holds each
+    The segments of an anchor arrive by id, so the first one with a window has the smallest. A table holds each
     different passage once, however many documents repeat it.
     """
     size = 4 * window
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, current = {}, None
+        table, current = {}, None
         for batch in batches:
             found = []
             for anchor, doc, row, start, words in zip(*(c.to_pylist() for c in batch.columns)):
                 if anchor != current:
-                    tree, current = {}, anchor
+                    table, current = {}, anchor
                 begin = None
                 for i in range(0, len(words) - size + 1, 4):
-                    if tree.setdefault(words[i:i + size], doc) < doc:
+                    if table.setdefault(words[i:i + size], doc) < doc:
                         if begin is None:
                             begin = i // 4
                         end = i // 4 + window
