@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dataloom.llm import (byte_bpe, embedding_dedup, exact_dedup, language_id, mixing, secrets, sharding, simhash,
-                          substring_dedup, token_counts)
+from dataloom.llm import (byte_bpe, embedding_dedup, exact_dedup, language_id, mixing, piece_bpe, secrets, sharding, simhash,
+                          substring_dedup, token_counts, whitening)
 from dataloom.operators.windows import sequence_number
 from dataloom.session import load_table
 
@@ -54,10 +54,22 @@ def encoding_report(spark: SparkSession, base: str, tokenizer_dir: str | None =
     ``tokenizer_dir`` holds the rank file; the default is the folder that ``TOKENIZER_DIR`` names.
     """
     ranks = byte_bpe.load_ranks(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.encode_documents(load_table(spark, base, "documents"), ranks)
+    return _encoding_digests(byte_bpe.encode_documents(load_table(spark, base, "documents"), ranks))
+
+
+def _encoding_digests(encoded: DataFrame) -> DataFrame:
     return encoded.select(F.col("id").alias("doc_id"), F.size("ids").cast("bigint").alias("n_tokens"),
                           F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def piece_encoding_report(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token count of every document under a SentencePiece model, end id included, with checksums of ids and decoded text.
+
+    ``tokenizer_dir`` holds the model; the default is the folder that ``TOKENIZER_DIR`` names.
+    """
+    model = piece_bpe.load_model(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
+    return _encoding_digests(piece_bpe.encode_documents(load_table(spark, base, "documents"), model))
 
 
 def language_report(spark: SparkSession, base: str) -> DataFrame:
@@ -91,6 +103,11 @@ def embedding_report(spark: SparkSession, base: str) -> DataFrame:
     return found.select(F.col("id").alias("vec_id"), "n_links", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
+def whitening_report(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding along the 32 strongest components of all of them, scaled to variance 1."""
+    return whitening.whiten(load_table(spark, base, "embeddings"), components=32).withColumnRenamed("id", "vec_id")
+
+
 def token_count_report(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pre-tokens and unigram tokens of every document; ``tokenizer_dir`` as in ``encoding_report``."""
     ranks = byte_bpe.load_ranks(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
