@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dataloom.llm import (byte_bpe, embedding_dedup, exact_dedup, language_id, mixing, piece_bpe, secrets, sharding, simhash,
+from dataloom.llm import (byte_bpe, collocations, embedding_dedup, exact_dedup, language_id, mixing, piece_bpe, secrets, sharding, simhash,
                           substring_dedup, token_counts, whitening)
 from dataloom.operators.windows import sequence_number
 from dataloom.session import load_table
@@ -108,6 +108,11 @@ def whitening_report(spark: SparkSession, base: str) -> DataFrame:
     return whitening.whiten(load_table(spark, base, "embeddings"), components=32).withColumnRenamed("id", "vec_id")
 
 
+def collocation_report(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language: 2 to 4 words that occur 30 times or more."""
+    return collocations.collocations(load_table(spark, base, "documents"), top=2000, least=30, covered=80)
+
+
 def token_count_report(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pre-tokens and unigram tokens of every document; ``tokenizer_dir`` as in ``encoding_report``."""
     ranks = byte_bpe.load_ranks(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
