@@ -19,7 +19,7 @@ from dataloom.llm.merge_queue import MergeQueue
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 # Pre-tokens that a worker remembers, the longest that is worth remembering, and new ones merged at once.
-REMEMBERED, LONGEST, AT_ONCE = 600_000, 64, 1_000
+REMEMBERED, LONGEST, AT_ONCE = 1_000_000, 64, 1_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -67,7 +67,7 @@ def look_up(texts: list[list[str]], known: dict[str, tuple[int, ...]],
         newer = list(islice(known.items(), len(known) // 2, None))
         known.clear()
         known.update(newer)
-    new = list(dict.fromkeys(word for words in texts for word in words if word not in known))
+    new = list(set().union(*texts).difference(known))
     for start in range(0, len(new), AT_ONCE):
         some = new[start:start + AT_ONCE]
         known.update(zip(some, segment(some)))

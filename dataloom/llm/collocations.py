@@ -1,8 +1,8 @@
 """Phrases whose words occur together more often than their parts suggest.
 
 Counts come as stripes: each prefix of a phrase keys a counter of the words that follow it. Tasks fill stripes for the
-texts that they read, and merging adds them up word by word. Longer prefixes are only counted where shorter phrases
-are frequent, as no phrase is more frequent than its parts.
+texts that they read, and merging adds them up word by word. Prefixes grow by a word at a time, and a phrase is only
+counted where both phrases of one word less in it are frequent, as it can't be more frequent than they are.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dataloom.llm.tables import written
@@ -26,8 +26,8 @@ MAX_WORDS = 4
 GATHERED, AT_ONCE = 4_000_000, 4 << 20
 # Marks of frequent phrases. More phrases than marks only mean that more rare ones are counted.
 MARKS = 1 << 26
-# Parts of a stripe, by following word: of the single stripe without a prefix, and of all others.
-PARTS_OF_ALL, PARTS = 1024, 16
+# Parts of the stripes of busy prefixes: those that hold more than one in BUSY of all words.
+PARTS, BUSY = 512, 1000
 UNKNOWN_LANGUAGE = "und"
 
 
@@ -56,65 +56,58 @@ def _hashes(lang: str, words: list[bytes]) -> np.ndarray:
     return np.array([zlib.crc32(word, start) for word in words], np.int64)
 
 
-def _stripes(lang: str, vocabulary: Vocabulary, words: np.ndarray, lengths: range, marks: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """The stripes of all prefixes of ``lengths`` words in ``words``."""
-    names, hashes = pa.array(vocabulary, pa.binary()), _hashes(lang, list(vocabulary))
-    parts = PARTS if lengths[0] else PARTS_OF_ALL
-    part = hashes % parts
-
-    def frequent(phrases: np.ndarray) -> np.ndarray:
-        return (marks[phrases % MARKS >> 3] >> (phrases & 7).astype(np.uint8) & 1).astype(bool)
-
-    allowed = words > 0
-    if marks is not None and lengths[0] == 1:
-        allowed &= frequent(hashes)[words]
-    for length in lengths:
-        last = words[length:]
-        ends = allowed[:len(last)].copy()  # where a phrase of length + 1 allowed words begins
-        for i in range(1, length + 1):
-            ends &= allowed[i:len(last) + i]
-        if length > 1:
-            linked = frequent(hashes[words[:-1]] * 31 + hashes[words[1:]])
-            for i in range(length):
-                ends &= linked[i:len(last) + i]
-        at = np.flatnonzero(ends)
-        if not len(at):
-            continue
-        # number the prefixes, then count their following words
-        prefix, example = np.zeros(len(at), np.int64), at[:1]
-        if length:
-            for i in range(length):
-                _, first, prefix = np.unique(prefix * len(names) + words[at + i], return_index=True, return_inverse=True)
-            example = at[first]
-        pairs, n = np.unique((prefix * parts + part[last[at]]) * len(names) + last[at], return_counts=True)
-        stripe, following = pairs // len(names), pairs % len(names)
-        starts = np.flatnonzero(np.diff(stripe, prepend=-1))
-        stripe = stripe[starts]
-        begin = example[stripe // parts]
-        text = [names.take(pa.array(words[begin + i])) for i in range(length)]
-        offsets = pa.array(np.append(starts, len(pairs)), pa.int32())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(stripe)), pa.array(np.full(len(stripe), length), pa.int32()),
-             pc.binary_join_element_wise(*text, b" ").cast(pa.string()) if text else pa.array([""] * len(stripe)),
-             pa.array(stripe % parts, pa.int32()), pa.ListArray.from_arrays(offsets, names.take(pa.array(following)).cast(pa.string())),
-             pa.ListArray.from_arrays(offsets, pa.array(n, pa.int64()))], ["lang", "length", "prefix", "part", "words", "counts"])
-
-
-def _merged(docs: DataFrame, lengths: range, marks: np.ndarray | None, least: int) -> DataFrame:
-    """``lang, length, prefix, word, n``: the merged stripes of all texts.
-
-    Entries below ``least`` are summed up under a null word. A long stripe lies in parts by following word, so that no
-    task has to hold that of a very common prefix.
+def _stripes(lang: str, vocabulary: Vocabulary, words: np.ndarray, length: int, marks: np.ndarray | None, busy: list[str]) -> Iterator[pa.RecordBatch]:
+    """The stripes of all prefixes of ``length`` words in ``words``, as far as ``marks`` allows frequent phrases there."""
+    last = words[length:]
+    ends = last > 0  # where a phrase of length + 1 words of one piece begins
+    for i in range(length):
+        ends &= words[i:len(last) + i] > 0
+    names, hashes = pa.array(vocabulary, pa.binary()).cast(pa.string()), _hashes(lang, list(vocabulary))
+    if length:
+        phrases = np.zeros(len(last) + 1, np.int64)
+        for i in range(length):
+            phrases = phrases * 31 + hashes[words[i:len(last) + 1 + i]]
+        frequent = (marks[phrases % MARKS >> 3] >> (phrases & 7).astype(np.uint8) & 1).astype(bool)
+        ends &= frequent[:-1] & frequent[1:]
+    at = np.flatnonzero(ends)
+    if not len(at):
+        return
+    # number the prefixes, then count their following words
+    prefix, example = np.zeros(len(at), np.int64), at[:1]
+    for i in range(length):
+        _, first, prefix = np.unique(prefix * len(names) + words[at + i], return_index=True, return_inverse=True)
+        example = at[first]
+    text = [names.take(pa.array(words[example + i])) for i in range(length)]
+    text = pc.binary_join_element_wise(*text, " ") if length else pa.array([""])
+    split = pc.is_in(text, value_set=pa.array(busy, pa.string())).to_numpy(zero_copy_only=False)
+    part = np.where(split[prefix], hashes[last[at]] % PARTS, 0)
+    pairs, n = np.unique((prefix * PARTS + part) * len(names) + last[at], return_counts=True)
+    stripe, following = pairs // len(names), pairs % len(names)
+    starts = np.flatnonzero(np.diff(stripe, prepend=-1))
+    stripe = stripe[starts]
+    offsets = pa.array(np.append(starts, len(pairs)), pa.int32())
+    yield pa.RecordBatch.from_arrays(
+        [pa.array([lang] * len(stripe)), text.take(pa.array(stripe // PARTS)), pa.array(stripe % PARTS, pa.int32()),
+         pa.ListArray.from_arrays(offsets, names.take(pa.array(following))), pa.ListArray.from_arrays(offsets, pa.array(n, pa.int64()))],
+        ["lang", "prefix", "part", "words", "counts"])
+
+
+def _merged(docs: DataFrame, length: int, marks: np.ndarray | None, busy: dict[str, list[str]], least: int) -> DataFrame:
+    """``lang, prefix, word, n``: the merged stripes of all texts for prefixes of ``length`` words.
+
+    Entries below ``least`` are summed up under a null word. The stripes of ``busy`` prefixes lie in parts by following
+    word, so that no task has to hold one whole.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(marks)
+    shared = docs.sparkSession.sparkContext.broadcast((marks, busy))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: dict[str, tuple[Vocabulary, list[np.ndarray]]] = {}
         gathered = 0
 
         def stripes() -> Iterator[pa.RecordBatch]:
+            marks, busy = shared.value
             for lang, (vocabulary, words) in found.items():
-                yield from _stripes(lang, vocabulary, np.concatenate(words), lengths, shared.value)
+                yield from _stripes(lang, vocabulary, np.concatenate(words), length, marks, busy.get(lang, []) if length else [""])
             found.clear()
 
         for batch in batches:
@@ -130,8 +123,8 @@ def _merged(docs: DataFrame, lengths: range, marks: np.ndarray | None, least: in
                     gathered = 0
         yield from stripes()
 
-    stripes = docs.mapInArrow(count, "lang string, length int, prefix string, part int, words array<string>, counts array<bigint>")
-    keys = ["lang", "length", "prefix", "part"]
+    stripes = docs.mapInArrow(count, "lang string, prefix string, part int, words array<string>, counts array<bigint>")
+    keys = ["lang", "prefix", "part"]
     entries = stripes.repartition(*keys).select(*keys, F.explode(F.arrays_zip("words", "counts")).alias("entry"))
     # both sums find their rows together already
     sums = entries.groupBy(*keys, F.col("entry.words").alias("word")).agg(F.sum("entry.counts").alias("n"))
@@ -139,32 +132,34 @@ def _merged(docs: DataFrame, lengths: range, marks: np.ndarray | None, least: in
     return written(sums.groupBy(*keys, kept).agg(F.sum("n").alias("n")).drop("part"), "phrase_counts")
 
 
-def _marks(hashes: DataFrame) -> np.ndarray:
-    """A bit for each of the values of ``hash``. The Spark driver gets 32 bits in a row, so its rows have a bound, whatever the input."""
-    at = F.pmod("hash", F.lit(MARKS))
-    bits = hashes.groupBy(F.floor(at / 32).alias("at")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(hash, {MARKS}) % 32 AS int))")).alias("bits"))
-    found = bits.toArrow()
+def _marks(phrases: DataFrame) -> np.ndarray:
+    """Bits for the hashes of phrases. The Spark driver gets 32 bits in a row, so its rows have a bound, whatever the input."""
+    # the same hashes as in the tasks that read texts
+    code = F.expr("aggregate(split(phrase, ' '), 0L, (hash, word) -> hash * 31 + crc32(cast(concat_ws(' ', lang, word) AS binary)))")
+    at = phrases.select(F.pmod(code, F.lit(MARKS)).alias("at"))
+    found = at.groupBy(F.expr("at DIV 32").alias("row")).agg(F.bit_or(F.expr("shiftleft(1L, cast(at % 32 AS int))")).alias("bits")).toArrow()
     marks = np.zeros(MARKS >> 5, "<u4")
-    marks[found["at"].to_numpy()] = found["bits"].to_numpy()
+    marks[found["row"].to_numpy()] = found["bits"].to_numpy()
     return marks.view(np.uint8)
 
 
-def _hash(word: Column | str) -> Column:
-    """The same as ``_hashes``."""
-    return F.crc32(F.concat_ws(" ", "lang", word).cast("binary"))
-
-
 def phrase_counts(docs: DataFrame, least: int, text_col: str = "text", lang_col: str = "lang") -> tuple[DataFrame, DataFrame]:
     """``lang, words, phrase, n`` of every phrase of 1 to 4 words that occurs ``least`` times, and ``lang, n`` of all words."""
     texts = docs.select(F.coalesce(lang_col, F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col(text_col).cast("binary").alias("text"))
-    single = _merged(texts, range(1), None, least)
-    known = single.where("word IS NOT NULL")
-    pairs = _merged(texts, range(1, 2), _marks(known.select(_hash("word").alias("hash"))), least).where("word IS NOT NULL")
-    longer = _merged(texts, range(2, MAX_WORDS), _marks(pairs.select((_hash("prefix") * 31 + _hash("word")).alias("hash"))), least)
-    phrases = known.union(pairs).union(longer.where("word IS NOT NULL"))
-    phrase = F.when(F.col("length") == 0, F.col("word")).otherwise(F.concat_ws(" ", "prefix", "word"))
-    return (phrases.select("lang", (F.col("length") + 1).alias("words"), phrase.alias("phrase"), "n"),
-            single.groupBy("lang").agg(F.sum("n").alias("n")))
+    stripes = _merged(texts, 0, None, {}, least)
+    sizes = stripes.groupBy("lang").agg(F.sum("n").alias("n"))
+    all_words = sizes.agg(F.sum("n")).first()[0] or 0
+    phrase = F.when(F.col("prefix") == "", F.col("word")).otherwise(F.concat_ws(" ", "prefix", "word"))
+    found = None
+    for length in range(1, MAX_WORDS + 1):
+        counts = stripes.where("word IS NOT NULL").select("lang", F.lit(length).alias("words"), phrase.alias("phrase"), "n")
+        found = counts if found is None else found.union(counts)
+        if length < MAX_WORDS:
+            busy: dict[str, list[str]] = {}
+            for r in counts.where(F.col("n") > all_words / BUSY).collect():  # fewer than BUSY
+                busy.setdefault(r["lang"], []).append(r["phrase"])
+            stripes = _merged(texts, length, _marks(counts), busy, least)
+    return found, sizes
 
 
 def collocations(docs: DataFrame, top: int = 2000, least: int = 30, covered: int = 80, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
