@@ -2,23 +2,19 @@
 
 Every join here is an equi-join and the physical strategy is left to Spark: adaptive
 execution turns a join into a broadcast when the runtime size of one side is small and
-splits skewed partitions of a sort-merge join. Only ``broadcast_enrich`` asks for a broadcast,
-and it checks the side's size first.
+splits skewed partitions of a sort-merge join. Only ``broadcast_enrich`` asks for a broadcast, of
+values that the caller wrote down.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dataloom.operators.windows import sequence_number
 
-# Largest lookup row count broadcast_enrich will ship to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
 def _on(on):
     return list(on) if isinstance(on, (list, tuple)) else on
 
@@ -101,15 +97,16 @@ def enrich_lookup(df: DataFrame, dim: DataFrame, on, cols: Sequence[str] | None
     return df.join(dim, keys, "left")
 
 
-def broadcast_enrich(df: DataFrame, small: DataFrame, on, how: str = "left",
-                     row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a small parameter table to every row, broadcast when its size is within the limit.
+def broadcast_enrich(df: DataFrame, values: Mapping[object, object], on: str, out: str) -> DataFrame:
+    """Add the value of a literal mapping to every row by its key, null where the mapping has none.
 
-    The row count is checked first; above the limit the join falls back to a shuffle join.
+    The mapping is held by the caller, so it is small enough to go to every executor.
     """
-    rows = small.limit(row_limit + 1).count()
-    side = F.broadcast(small) if rows <= row_limit else small
-    return df.join(side, _on(on), how)
+    kind = df.schema[on].dataType.simpleString()
+    types = {bool: "boolean", int: "bigint", float: "double", str: "string"}
+    value = types[type(next(iter(values.values()), ""))]
+    side = df.sparkSession.createDataFrame(list(values.items()), f"`{on}` {kind}, `{out}` {value}")
+    return df.join(F.broadcast(side), on, "left")
 
 
 def denormalize(fact: DataFrame, dims: Sequence[tuple[DataFrame, object]], how: str = "inner") -> DataFrame:

@@ -33,6 +33,16 @@ def price_orders(df: DataFrame, amount: str, rate: float, cap: float) -> tuple[D
     return priced, rejects
 
 
+def bill_carts(items: DataFrame, keys: Sequence[str], amount: str, rate: float, cap: float, tax_rate: float) -> DataFrame:
+    """One bill per ``keys``: the cart total, a capped offer taken once, tax on what is left, and the amount due."""
+    if min(rate, cap, tax_rate) < 0:
+        raise ValueError("rates and cap must not be negative")
+    carts = items.groupBy(*keys).agg(F.count(F.lit(1)).alias("items"), F.sum(amount).alias("cart_amt"))
+    discounted = carts.withColumn("discount", F.least(F.col("cart_amt") * F.lit(rate), F.lit(float(cap))))
+    net = F.col("cart_amt") - F.col("discount")
+    return discounted.withColumns({"tax": net * F.lit(tax_rate), "total_due": net + net * F.lit(tax_rate)})
+
+
 def apply_rate_card(df: DataFrame, rates: DataFrame, on: str, quantity: str, default: float,
                     rate_col: str = "rate", out: str = "fee") -> DataFrame:
     """Quantity x a rate looked up by ``on`` (exact match), falling back to ``default``.

@@ -45,17 +45,18 @@ def dated_purchases(purchases: DataFrame, *cols: str) -> DataFrame:
             .where(F.col("purchase_date").isNotNull()))
 
 
-def cleanse_customers(patrons: DataFrame) -> DataFrame:
-    """The cleansed retail customer table.
+def preferred_customer_rows(patrons: DataFrame) -> DataFrame:
+    """One row per non-null custid: the row with the highest age (nulls last), then the smallest
+    profession, first and last name (nulls last)."""
+    return keep_best(patrons.where(F.col("custid").isNotNull()), ["custid"],
+                     [By("custage", descending=True), By("custprofession"), By("custfname"), By("custlname")])
+
 
-    One row per non-null custid: the row with the highest age (nulls last), then the smallest
-    profession, first and last name (nulls last). Null surname and profession become 'na',
+def cleanse_customers(patrons: DataFrame) -> DataFrame:
+    """The cleansed retail customer table, from each customer's preferred row. Null surname and profession become 'na',
     professions are recoded exactly, ages are banded and the source system is tagged.
     """
-    best = keep_best(patrons.where(F.col("custid").isNotNull()), ["custid"],
-                     [By("custage", descending=True), By("custprofession"), By("custfname"),
-                      By("custlname")])
-    filled = best.na.fill("na", subset=["custlname", "custprofession"])
+    filled = preferred_customer_rows(patrons).na.fill("na", subset=["custlname", "custprofession"])
     recoded = filled.na.replace(PROFESSION_RECODE, subset=["custprofession"])
     return recoded.select("custid", "custfname", "custlname", "custage", "custprofession",
                           age_band(F.col("custage")).alias("agegroup"),

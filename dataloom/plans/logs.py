@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dataloom.functions.text import profile_text
@@ -65,3 +65,55 @@ SELECT level, CAST(count(*) AS BIGINT) AS lines,
 FROM (SELECT *, row_number() OVER (PARTITION BY level ORDER BY file_name, line_no) AS rn FROM l) t
 GROUP BY level
 """
+
+
+# ---------------------------------------------------------------- errors with their stack traces
+
+# Lines of a file that are ordered in one task.
+RANGE_LINES = 100_000
+
+
+def error_entries(lines: DataFrame, range_lines: int = RANGE_LINES) -> DataFrame:
+    """Each ERROR entry of ``(file_name, line_no, line)`` rows with the lines of its stack trace.
+
+    Trace lines start with a tab and follow their entry directly. Every line looks for the last one without a tab, which is
+    its entry if that is an error. Files are cut into ranges of ``range_lines`` lines that are searched side by side; a
+    range that starts within a trace takes its entry from the ranges before it, of which only one row each is compared.
+    """
+    tabbed = F.col("line").startswith("\t")
+    head = F.when(~tabbed, F.struct("line_no", (F.get(F.split("line", " ", -1), 2) == "ERROR").alias("error")))
+    cut = lines.select("file_name", "line_no", "line", F.floor(F.col("line_no") / range_lines).alias("_range"), head.alias("_head"))
+    within = Window.partitionBy("file_name", "_range").orderBy("line_no")
+    earlier = Window.partitionBy("file_name").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = cut.groupBy("file_name", "_range").agg(F.max("_head").alias("_last")).select(
+        "file_name", "_range", F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
+    found = cut.withColumn("_head", F.last("_head", ignorenulls=True).over(within)).join(before, ["file_name", "_range"]).select(
+        "file_name", "line_no", "line", F.coalesce("_head", "_before").alias("_head")).where("_head.error")
+    entry = F.max(F.when(F.col("line_no") == F.col("_head.line_no"), F.col("line")))
+    trace = F.collect_list(F.when(F.col("line_no") != F.col("_head.line_no"), F.struct("line_no", F.expr("trim(BOTH ' \t' FROM line) AS text"))))
+    return found.groupBy("file_name", F.col("_head.line_no").alias("line_no")).agg(
+        entry.alias("line"), F.transform(F.sort_array(trace), lambda t: t["text"]).alias("trace"))
+
+
+def log_error_entries(spark: SparkSession, base: str) -> DataFrame:
+    """Logged errors with time, logger, message and stack trace."""
+    found = error_entries(table(spark, base, "log_lines"))
+    tokens, dash = F.split("line", " ", -1), F.instr("line", " - ")
+    stamp = F.concat_ws(" ", F.get(tokens, 0), F.get(tokens, 1))
+    return found.select(
+        "file_name", "line_no",
+        F.when(stamp.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"), F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd HH:mm:ss")))
+        .alias("logged_at"),
+        F.get(tokens, 3).alias("logger"), F.when(dash > 0, F.expr("substring(line, instr(line, ' - ') + 3)")).alias("message"), "trace")
+
+
+LOG_ERROR_ENTRIES_SQL = """
+WITH l AS (SELECT *, starts_with(line, chr(9)) AS tab, string_split(line, ' ') AS t FROM log_lines),
+ h AS (SELECT *, last_value(CASE WHEN NOT tab THEN line_no END IGNORE NULLS) OVER (PARTITION BY file_name ORDER BY line_no) AS head FROM l),
+ tr AS (SELECT file_name, head, list(trim(line, ' ' || chr(9)) ORDER BY line_no) AS trace FROM h WHERE tab GROUP BY file_name, head)
+SELECT h.file_name, line_no,
+       CASE WHEN regexp_full_match(t[1] || ' ' || t[2], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN try_strptime(t[1] || ' ' || t[2], '%Y-%m-%d %H:%M:%S') END AS logged_at,
+       t[4] AS logger, CASE WHEN contains(line, ' - ') THEN line[strpos(line, ' - ') + 3:] END AS message, coalesce(trace, []) AS trace
+FROM h LEFT JOIN tr ON tr.file_name = h.file_name AND tr.head = h.line_no WHERE NOT tab AND t[3] = 'ERROR'
+"""

@@ -194,25 +194,18 @@ SELECT txnid, CAST(t AS INTEGER) AS tenure_months, amt, amt / t AS instalment, a
 FROM p, (VALUES (24), (60)) v(t) WHERE amt > 0
 """, p=DISTINCT_PURCHASES_SQL)
 
-# Cost share of the selling price per category (the rest is margin); others use the default.
-COST_SHARES = {"Games": 0.55, "Team Sports": 0.70, "Water Sports": 0.65, "Exercise & Fitness": 0.80}
-DEFAULT_COST_SHARE = 0.75
-# A sale is worth promoting when its profit exceeds this amount.
+# Sales that earn more than this can carry a promotion.
 PROMOTE_ABOVE = 20.0
 
 
 def sale_margin_outputs(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     """Per-sale profit with loss and promotion flags, and totals per category.
 
-    The purchase table carries only the selling price, so the cost of a sale is its price times
-    the category's cost share. A refund (negative amount) has a negative price and a cost of
-    zero, so it shows as a loss.
+    Costs come from the stock ledger. Sales without a price or a known cost are left out, as their profit is unknown.
     """
-    shares = rules.rate_card(spark, COST_SHARES, rate_col="cost_share")
-    sales = _distinct(spark, base, "category", "amt").where(F.col("amt").isNotNull()).join(shares, "category", "left")
-    share = F.coalesce(F.col("cost_share"), F.lit(DEFAULT_COST_SHARE))
-    cost = F.when(F.col("amt") > 0, F.col("amt") * share).otherwise(F.lit(0.0))
-    per_sale, per_key = rules.margin_report(sales, cost, F.col("amt"), ["category"], PROMOTE_ABOVE)
+    costs = table(spark, base, "sale_costs").where("cost IS NOT NULL").select("txnid", F.col("cost").alias("_cost"))
+    sales = _distinct(spark, base, "category", "amt").where(F.col("amt").isNotNull()).join(costs, "txnid")
+    per_sale, per_key = rules.margin_report(sales, F.col("_cost"), F.col("amt"), ["category"], PROMOTE_ABOVE)
     return per_sale.select("txnid", "category", "cost", "price", "profit", "is_loss", "promote"), per_key
 
 
@@ -225,9 +218,7 @@ SALE_MARGIN_REPORT_SQL = with_ctes("""
 SELECT category, CAST(count(*) AS BIGINT) AS sales, sum(cost) AS total_cost, sum(amt) AS total_price,
        sum(amt - cost) AS total_profit, CAST(count(*) FILTER (WHERE amt - cost < 0) AS BIGINT) AS loss_sales,
        CAST(count(*) FILTER (WHERE amt - cost > 20.0) AS BIGINT) AS promotable_sales
-FROM (SELECT *, CASE WHEN amt > 0 THEN amt * CASE category WHEN 'Games' THEN 0.55 WHEN 'Team Sports' THEN 0.70
-                     WHEN 'Water Sports' THEN 0.65 WHEN 'Exercise & Fitness' THEN 0.80 ELSE 0.75 END
-                     ELSE 0.0 END AS cost FROM p WHERE amt IS NOT NULL) t
+FROM (SELECT p.*, cost FROM p JOIN sale_costs USING (txnid) WHERE amt IS NOT NULL AND cost IS NOT NULL) t
 GROUP BY category
 """, p=DISTINCT_PURCHASES_SQL)
 
@@ -564,7 +555,5 @@ def purchase_margin_per_sale(spark: SparkSession, base: str) -> DataFrame:
 
 PURCHASE_MARGIN_PER_SALE_SQL = with_ctes("""
 SELECT txnid, category, cost, amt AS price, amt - cost AS profit, amt - cost < 0 AS is_loss, amt - cost > 20.0 AS promote
-FROM (SELECT *, CASE WHEN amt > 0 THEN amt * CASE category WHEN 'Games' THEN 0.55 WHEN 'Team Sports' THEN 0.70
-                     WHEN 'Water Sports' THEN 0.65 WHEN 'Exercise & Fitness' THEN 0.80 ELSE 0.75 END
-                     ELSE 0.0 END AS cost FROM p WHERE amt IS NOT NULL) t
+FROM (SELECT p.*, cost FROM p JOIN sale_costs USING (txnid) WHERE amt IS NOT NULL AND cost IS NOT NULL) t
 """, p=DISTINCT_PURCHASES_SQL)

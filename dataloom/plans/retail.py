@@ -20,6 +20,7 @@ from dataloom.plans.common import (CLEANSED_CUSTOMERS_SQL, DISTINCT_PURCHASES_SQ
 from dataloom.session import run_dir
 from dataloom.sinks import files as file_sinks
 from dataloom.sinks import tables as table_sinks
+from dataloom.sources.files import quarantine, read_with_policy
 from dataloom.sources.jdbc import Connection, embedded_derby, write_jdbc
 
 DATABASE = "dataloom"
@@ -50,6 +51,24 @@ def retail_customer_cleansed(spark: SparkSession, base: str) -> DataFrame:
 RETAIL_CUSTOMER_CLEANSED_SQL = CLEANSED_CUSTOMERS_SQL
 
 
+# ---------------------------------------------------------------- delivered customer files
+
+CUSTOMER_FILE_SCHEMA = "custid bigint, fullname string, custage smallint, custprofession string"
+
+
+def load_customer_file(spark: SparkSession, path: str, rejects: str, strict: bool = False) -> DataFrame:
+    """The records of delivered customer files; an empty profession is null.
+
+    Malformed records go to ``rejects`` with their raw text, for the sender. A strict load fails on the first one instead.
+    """
+    if strict:
+        accepted = read_with_policy(spark, path, CUSTOMER_FILE_SCHEMA, "failfast")
+    else:
+        accepted, rejected = quarantine(spark, path, CUSTOMER_FILE_SCHEMA)
+        file_sinks.write_parquet(rejected, rejects)
+    return accepted.withColumn("custprofession", F.nullif("custprofession", F.lit("")))
+
+
 # ---------------------------------------------------------------- end-to-end retail job
 
 def retail_pipeline(spark: SparkSession, patrons: DataFrame, purchases: DataFrame, as_of: str,

@@ -103,3 +103,34 @@ def sensor_pipeline(raw: DataFrame) -> dict[str, DataFrame]:
     present = raw.where(F.col("prod_id").isNotNull() & (F.col("prod_id") != "")).select("prod_id").distinct()
     return {"readings": readings, "conflicts": conflicts, "non_numeric": find_non_numeric(raw, "value"),
             "lost": present.join(readings.select("prod_id").distinct(), "prod_id", "left_anti")}
+
+
+def failure_profile(readings: DataFrame) -> DataFrame:
+    """Readings of good and failed parts compared per station and sensor.
+
+    A part failed if any of its status rows says NOK, and is good if one says OK. Readings are summed up per part before
+    they meet its status, so a part with very many readings costs no more than others.
+    """
+    status = readings.groupBy("part_id").agg(F.max(F.col("status") == "NOK").alias("_failed"), F.max(F.col("status") == "OK").alias("_good")).select(
+        "part_id", F.when(F.col("_failed"), "NOK").when(F.col("_good"), "OK").alias("part_status"))
+    value = F.col("value")
+    finite = value.isNotNull() & ~F.isnan("value") & (F.abs("value") != float("inf"))
+    per_part = readings.where(finite).groupBy("station_id", "sensor", "part_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("value").alias("total"), F.min("value").alias("low"), F.max("value").alias("high"))
+    return per_part.join(status, "part_id").groupBy("station_id", "sensor", "part_status").agg(
+        F.count(F.lit(1)).alias("parts"), F.sum("n").alias("readings"), (F.sum("total") / F.sum("n")).alias("avg_value"),
+        F.min("low").alias("min_value"), F.max("high").alias("max_value"))
+
+
+def sensor_failure_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Count, mean and range of the readings of good and failed parts per station and sensor."""
+    return failure_profile(tidy(table(spark, base, "sensor_readings"))[0])
+
+
+SENSOR_FAILURE_PROFILE_SQL = _TIDY_SQL + """,
+ st AS (SELECT part_id, CASE WHEN bool_or(status = 'NOK') THEN 'NOK' WHEN bool_or(status = 'OK') THEN 'OK' END AS part_status
+        FROM tidy GROUP BY part_id)
+SELECT station_id, sensor, part_status, CAST(count(DISTINCT part_id) AS BIGINT) AS parts, CAST(count(*) AS BIGINT) AS readings,
+       avg(value) AS avg_value, min(value) AS min_value, max(value) AS max_value
+FROM tidy JOIN st USING (part_id) WHERE value IS NOT NULL AND isfinite(value) GROUP BY station_id, sensor, part_status
+"""

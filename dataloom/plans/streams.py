@@ -16,8 +16,7 @@ from dataloom.streaming import orders
 def _publish(spark: SparkSession, job: str, rows: DataFrame) -> DataFrame:
     path = f"{run_dir(spark, job)}/output"
     rows.hint("rebalance", "event_date").write.partitionBy("event_date").parquet(path)
-    return spark.read.schema("order_id string, user_id string, amount double, event_time timestamp, "
-                             "event_date date").parquet(path).select(*orders.OUTPUT_COLUMNS)
+    return spark.read.schema(orders.OUTPUT_SCHEMA).parquet(path).select(*orders.OUTPUT_COLUMNS)
 
 
 def order_stream_dedup(spark: SparkSession, base: str) -> DataFrame:
@@ -25,12 +24,6 @@ def order_stream_dedup(spark: SparkSession, base: str) -> DataFrame:
     return _publish(spark, "order_stream_dedup", orders.replay_dedup(table(spark, base, "order_events")))
 
 
-def order_stream_dedup_bounded(spark: SparkSession, base: str) -> DataFrame:
-    """Order events deduplicated only while an id is within the watermark."""
-    return _publish(spark, "order_stream_dedup_bounded",
-                    orders.replay_dedup_bounded(table(spark, base, "order_events")))
-
-
 def order_stream_hourly_totals(spark: SparkSession, base: str) -> DataFrame:
     """Hourly count and total of first, on-time deliveries."""
     return orders.replay_hourly_totals(table(spark, base, "order_events"))

@@ -66,3 +66,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def unique_name(prefix: str) -> str:
     """A catalog-safe name unique to this run."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` after a round trip through Parquet in the shared folder.
+
+    Later steps start from the files: nothing upstream runs twice, and a lost executor costs
+    only the tasks it was running. The files stay for the readers of the result.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -52,60 +52,47 @@ def read_typed(spark: SparkSession, path: str | Sequence[str], schema, sep: str
     return spark.read.schema(as_schema(schema)).csv(_paths(path), sep=sep, header=header)
 
 
-def parse_delimited(lines: DataFrame, schema, sep: str = ",", value: str = "value",
-                    keep: Sequence[str] = ()) -> DataFrame:
-    """Parse a text column into typed fields, flagging lines that do not fit the schema.
+def _records(spark: SparkSession, path: str | Sequence[str], schema: T.StructType, sep: str) -> DataFrame:
+    """CSV records under ``schema``, and the raw text of malformed ones in ``_corrupt_record``.
 
-    A line is bad when its field count differs from the schema or a field does not convert
-    to its type. The result has the schema's columns, ``_field_count``, ``_raw`` (the line)
-    and ``_bad``. Parsing is per line, so it never depends on which columns are used later.
+    A record is malformed when its field count differs from the schema or a field does not convert to its type.
+    Quoted fields may hold separators, line breaks and doubled quotes; a backslash is an ordinary character.
+    Records may span lines, so a file is read by one task. Files are read side by side.
     """
-    schema = as_schema(schema)
     flagged = T.StructType([*schema.fields, T.StructField(CORRUPT_COLUMN, T.StringType())])
-    row = F.from_csv(F.col(value), flagged.simpleString()[len("struct<"):-1].replace(":", " "),
-                     {"sep": sep, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    # separators with an even number of quotes after them stand between fields
-    count = F.size(F.split(F.col(value), re.escape(sep) + r'(?=(?:[^"]*"[^"]*")*[^"]*$)', -1))
-    parsed = lines.withColumn("_row", row)
-    return parsed.select(*keep, *[F.col("_row")[f.name].alias(f.name) for f in schema.fields],
-                         count.alias("_field_count"), F.col(value).alias("_raw"),
-                         (F.col("_row")[CORRUPT_COLUMN].isNotNull() | (count != len(schema.fields))).alias("_bad"))
+    records = spark.read.schema(flagged).options(columnPruning=False).csv(
+        _paths(path), sep=sep, multiLine=True, quote='"', escape='"', mode="PERMISSIVE", columnNameOfCorruptRecord=CORRUPT_COLUMN)
+    # Spark only checks fields that it reads, so this filter, which keeps every record, asks for all of them
+    return records.where(F.length(F.concat_ws("", *[F.col(name).cast("string") for name in schema.fieldNames()])) >= 0)
 
 
 def read_with_policy(spark: SparkSession, path: str | Sequence[str], schema, mode: str = "permissive",
                      sep: str = ",") -> DataFrame:
-    """Typed CSV rows under a bad-row policy.
+    """Typed CSV records under a bad-record policy.
 
-    ``permissive`` keeps bad rows with unreadable fields null, ``dropmalformed`` drops them and
-    ``failfast`` raises on the first one when the data is read. Lines are parsed from text so
-    the policy holds whatever columns a later step selects.
+    ``permissive`` keeps malformed records with unreadable fields null, ``dropmalformed`` drops them and
+    ``failfast`` raises on the first one when the data is read, whatever columns a later step selects.
     """
     schema = as_schema(schema)
-    parsed = parse_delimited(spark.read.text(_paths(path)), schema, sep)
-    names = [f.name for f in schema.fields]
+    records, names, bad = _records(spark, path, schema, sep), schema.fieldNames(), F.col(CORRUPT_COLUMN)
     mode = mode.lower()
     if mode == "permissive":
-        return parsed.select(*names)
+        return records.select(*names)
     if mode == "dropmalformed":
-        return parsed.where(~F.col("_bad")).select(*names)
+        return records.where(bad.isNull()).select(*names)
     if mode == "failfast":
-        return parsed.select(
-            *[F.when(~F.col("_bad"), F.col(n)).otherwise(
-                F.raise_error(F.concat(F.lit("malformed record: "), F.col("_raw")))).alias(n)
-              for n in names])
+        fail = F.raise_error(F.concat(F.lit("malformed record: "), bad)).cast("boolean")
+        return records.where(F.when(bad.isNull(), F.lit(True)).otherwise(fail)).select(*names)
     raise ValueError(f"unknown mode {mode!r}")
 
 
 def quarantine(spark: SparkSession, path: str | Sequence[str], schema,
                sep: str = ",") -> tuple[DataFrame, DataFrame]:
-    """Split typed CSV rows into clean rows and rejects that keep their raw text."""
+    """Split typed CSV records into clean ones and the raw text of malformed ones, in ``_corrupt_record``."""
     schema = as_schema(schema)
-    parsed = parse_delimited(spark.read.text(_paths(path)), schema, sep)
-    names = [f.name for f in schema.fields]
-    clean = parsed.where(~F.col("_bad")).select(*names)
-    rejects = parsed.where(F.col("_bad")).select(F.col("_raw").alias(CORRUPT_COLUMN),
-                                                 F.col("_field_count"))
-    return clean, rejects
+    records = _records(spark, path, schema, sep)
+    bad = F.col(CORRUPT_COLUMN)
+    return records.where(bad.isNull()).select(*schema.fieldNames()), records.where(bad.isNotNull()).select(bad)
 
 
 def read_file_tree(spark: SparkSession, roots: str | Sequence[str], fmt: str = "csv",

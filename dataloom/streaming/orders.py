@@ -5,10 +5,9 @@ Two ways to run the same rules:
 * Structured Streaming jobs (``read_order_stream``, ``dedup_orders``, ``hourly_totals_stream``,
   ``start_parquet_sink``) that read newly landed JSON files, keep state per order id, append
   to date-partitioned Parquet and resume from a checkpoint.
-* Replays (``replay_dedup``, ``replay_dedup_bounded``, ``replay_hourly_totals``) that evaluate
-  those rules over a landed history in one batch job, treating each arrival day as one
-  micro-batch. A replay rebuilds or audits the stream's output without running one trigger
-  per day.
+* Replays (``replay_dedup``, ``replay_hourly_totals``) that evaluate those rules over a landed
+  history in one batch job, treating each arrival day as one micro-batch. A replay rebuilds or
+  audits the stream's output without running one trigger per day.
 
 Watermark of a micro-batch: the latest event time seen in all earlier batches minus the delay.
 Rows at or before it are late and dropped.
@@ -21,19 +20,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dataloom.functions.dates import utc_date
-from dataloom.session import shared_root
 
 ORDER_EVENT_SCHEMA = "order_id string, user_id string, amount double, event_time timestamp, arrived_at timestamp"
 DELAY_MINUTES = 10
+OUTPUT_SCHEMA = "order_id string, user_id string, amount double, event_time timestamp, event_date date"
 OUTPUT_COLUMNS = ["order_id", "user_id", "amount", "event_time", "event_date"]
 
 
 # ---------------------------------------------------------------- Structured Streaming
 
 def stream_files(spark: SparkSession, path: str, schema: str, fmt: str = "json",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """New files in a folder as an unbounded table under a declared schema."""
-    reader = spark.readStream.schema(schema).format(fmt)
+                 max_files_per_trigger: int | None = None, **options) -> DataFrame:
+    """New files in a folder as an unbounded table under a declared schema, in order of their modification times."""
+    reader = spark.readStream.schema(schema).format(fmt).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)
@@ -88,9 +87,11 @@ def start_parquet_sink(result: DataFrame, path: str, checkpoint: str, partition_
                        trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
     """Append a streaming result to Parquet; the checkpoint lets a restart neither repeat nor lose rows.
 
-    ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example ``{"processingTime": "30 seconds"}``
+    Rows are brought together by partition first, so a trigger writes few files. ``trigger`` is passed to ``DataStreamWriter.trigger`` (for example ``{"processingTime": "30 seconds"}``
     or ``{"availableNow": True}``).
     """
+    if partition_by:
+        result = result.repartition(*partition_by)
     writer = (result.writeStream.format("parquet").outputMode("append").option("path", path)
               .option("checkpointLocation", checkpoint))
     if partition_by:
@@ -101,6 +102,32 @@ def start_parquet_sink(result: DataFrame, path: str, checkpoint: str, partition_
     return writer.start()
 
 
+def follow_orders(events: DataFrame, folder: str, trigger: dict | None = None, state_partitions: int = 8) -> StreamingQuery:
+    """Start the deduplicating stream, with its sink in ``folder/orders`` and its checkpoint beside it.
+
+    A start after a stop or crash goes on where the last one ended. ``state_partitions`` spreads the remembered ids over
+    tasks; the first start fixes it.
+    """
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions),
+                # with room for a second stateful step, Spark would judge late rows by the watermark of the batch before
+                "spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+    conf = events.sparkSession.conf
+    before = {name: conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            conf.set(name, value)
+        return start_parquet_sink(dedup_orders(events), f"{folder}/orders", f"{folder}/checkpoint", trigger=trigger)
+    finally:
+        for name, value in before.items():
+            conf.set(name, value)
+
+
+def serve_orders(events: DataFrame, folder: str, state_partitions: int = 8) -> DataFrame:
+    """Run the deduplicating stream over all files that have landed, and return the orders of its sink; see ``follow_orders``."""
+    follow_orders(events, folder, {"availableNow": True}, state_partitions).awaitTermination()
+    return events.sparkSession.read.schema(OUTPUT_SCHEMA).parquet(f"{folder}/orders").select(*OUTPUT_COLUMNS)
+
+
 # ---------------------------------------------------------------- replays over a landed history
 
 def _with_batch(events: DataFrame, arrival: str) -> DataFrame:
@@ -139,37 +166,6 @@ def replay_dedup(events: DataFrame, arrival: str = "arrived_at", delay_minutes:
                         utc_date(F.col("_r.event_time")).alias("event_date"))
 
 
-def replay_dedup_bounded(events: DataFrame, arrival: str = "arrived_at",
-                         delay_minutes: int = DELAY_MINUTES) -> DataFrame:
-    """The rows the bounded deduplicating stream emits.
-
-    An emitted row is remembered while the batch watermark is at most its event time plus the
-    delay; a later on-time row of the same id is emitted again once it is forgotten. Each
-    pass emits the earliest remaining row of every id and drops the rows its memory covers;
-    passes repeat until no rows remain, each pass cut from the lineage by a checkpoint.
-    """
-    shared_root(events.sparkSession)
-    remaining = _on_time(events, arrival, delay_minutes).select("order_id", "_batch", "_wm", "event_time",
-                                                                "arrived_at", "user_id", "amount")
-    delay = F.expr(f"INTERVAL {delay_minutes} MINUTES")
-    emitted = []
-    while True:
-        first = remaining.groupBy("order_id").agg(F.min(_row_struct()).alias("_r")).checkpoint()
-        emitted.append(first)
-        cover = first.select(F.col("order_id").alias("_id"), F.col("_r._batch").alias("_eb"),
-                             (F.col("_r.event_time") + delay).alias("_until"))
-        remaining = (remaining.join(cover, remaining["order_id"] == cover["_id"], "inner")
-                     .where((F.col("_batch") > F.col("_eb")) & (F.col("_wm") > F.col("_until")))
-                     .drop("_id", "_eb", "_until").checkpoint())
-        if remaining.isEmpty():
-            break
-    out = emitted[0]
-    for part in emitted[1:]:
-        out = out.unionByName(part)
-    return out.select("order_id", "_r.user_id", "_r.amount", "_r.event_time",
-                      utc_date(F.col("_r.event_time")).alias("event_date"))
-
-
 def replay_hourly_totals(events: DataFrame, arrival: str = "arrived_at", delay_minutes: int = DELAY_MINUTES) -> DataFrame:
     """Final hourly totals of the stream: first delivery of each order id (earliest arrival),
     counted when on time, summed per UTC hour of event time."""

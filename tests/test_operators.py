@@ -127,11 +127,10 @@ def test_not_in_with_a_null_returns_nothing(spark):
     assert [r["k"] for r in joins.filter_in_subquery(a, "k", c, "k", negate=True).collect()] == [2]
 
 
-def test_broadcast_enrich_checks_size(spark, txns):
-    small = spark.createDataFrame([("Games", 0.1)], "category string, rate double")
-    out = joins.broadcast_enrich(txns, small, "category")
-    assert out.where("rate is not null").count() == 5
-    assert joins.broadcast_enrich(txns, small, "category", row_limit=0).count() == 7
+def test_broadcast_enrich_adds_values_of_a_mapping(spark, txns):
+    out = joins.broadcast_enrich(txns, {"Games": 0.1}, "category", "rate")
+    assert out.count() == txns.count() and out.where("rate = 0.1").count() == 5
+    assert joins.broadcast_enrich(txns, {}, "category", "rate").where("rate is null").count() == txns.count()
 
 
 def test_trend_labels_and_ranks(spark, txns):

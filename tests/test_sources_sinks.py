@@ -253,7 +253,20 @@ def test_quoted_fields_under_every_policy(spark, tmp_path):
         sources.read_with_policy(spark, str(path), schema, "failfast").collect()
     clean, rejects = sources.quarantine(spark, str(path), schema)
     assert sorted(map(tuple, clean.collect())) == good
-    assert sorted(r["_field_count"] for r in rejects.collect()) == [2, 3]
+    assert sorted(r[sources.CORRUPT_COLUMN] for r in rejects.collect()) == ["3,Short", "4,Poe,old"]
+
+
+def test_quotes_breaks_and_backslashes_in_fields(spark, tmp_path):
+    path = tmp_path / "odd.csv"
+    many = '""' * 10_000
+    path.write_text('1,"a ""b"", c",30\n2,"two\nlines",31\n3,back\\slash,32\n4,"back\\",33\n' f'5,"{many}",34\n' '6,"bad\nrecord"\n')
+    clean, rejects = sources.quarantine(spark, str(path), "id int, name string, age int")
+    assert sorted(map(tuple, clean.collect())) == [(1, 'a "b", c', 30), (2, "two\nlines", 31), (3, "back\\slash", 32), (4, "back\\", 33),
+                                                   (5, '"' * 10_000, 34)]
+    assert [r[0] for r in rejects.collect()] == ['6,"bad\nrecord"']
+    assert clean.select("age").count() == 5 and rejects.count() == 1
+    with pytest.raises(Exception, match="malformed record"):
+        sources.read_with_policy(spark, str(path), "id int, name string, age int", "failfast").select("id").count()
 
 
 def test_sql_over_files_may_name_the_alias_in_text(spark, tmp_path):

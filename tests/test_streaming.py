@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import random
 import tempfile
 import time
 
@@ -75,56 +76,44 @@ def _events(spark):
 def test_replays_match_the_stream_rules(spark):
     events = _events(spark)
     assert sorted(r["order_id"] for r in orders.replay_dedup(events).collect()) == ["a", "b", "c", "d"]
-    assert sorted(r["order_id"] for r in orders.replay_dedup_bounded(events).collect()) == ["a", "a", "b", "c", "d"]
     totals = {r["window_start"].hour: r["orders"] for r in orders.replay_hourly_totals(events).collect()}
     assert totals == {10: 1, 12: 1, 13: 1, 14: 1}
 
 
-def _brute_force_bounded(rows, delay=600):
-    """Row-by-row evaluation of the bounded rule, batch by batch (the expected result for the replay)."""
-    batches = sorted({r[2] for r in rows})
-    seen_max = None
-    memory = {}
-    emitted = []
-    for b in batches:
-        wm = None if seen_max is None else seen_max - delay
-        memory = {k: t for k, t in memory.items() if wm is None or wm <= t + delay}
-        this = sorted([r for r in rows if r[2] == b], key=lambda r: (r[1], r[0]))
-        taken = set()
-        for oid, t, _ in this:
-            if (wm is None or t > wm) and oid not in memory and oid not in taken:
-                emitted.append((oid, t))
-                taken.add(oid)
-        for oid, t in emitted:
-            if oid in taken:
-                memory[oid] = t
-        batch_max = max(t for _, t, _ in this)
-        seen_max = batch_max if seen_max is None else max(seen_max, batch_max)
-    return sorted(emitted)
-
-
-def test_bounded_replay_matches_brute_force(spark):
-    import random
-    rnd = random.Random(11)
-    rows = []
-    for i in range(300):
-        batch = rnd.randrange(12)
-        rows.append((f"o{rnd.randrange(40)}", 1_700_000_000 + batch * 900 + rnd.randrange(-1800, 600), batch))
-    df = spark.createDataFrame([(o, "u", 1.0, t, 1_700_000_000 + b * 86400) for o, t, b in rows],
-                               "order_id string, user_id string, amount double, t long, a long")
-    events = df.select("order_id", "user_id", "amount", F.timestamp_seconds("t").alias("event_time"),
-                       F.timestamp_seconds("a").alias("arrived_at"))
-    got = sorted((r["order_id"], int(r["event_time"].timestamp())) for r in orders.replay_dedup_bounded(events).collect())
-    assert got == _brute_force_bounded(rows)
-
-
-def test_hourly_totals_stream_emits_closed_windows(spark):
-    root = tempfile.mkdtemp(prefix="dataloom-hourly-")
-    _land(f"{root}/in", BATCHES)
-    stream = orders.read_order_stream(spark, f"{root}/in", max_files_per_trigger=1)
-    query = orders.start_parquet_sink(orders.hourly_totals_stream(stream), f"{root}/out", f"{root}/cp",
-                                      partition_by=(), trigger={"availableNow": True})
-    assert query.awaitTermination(180)
-    got = {r["window_start"].hour: r["orders"] for r in spark.read.parquet(f"{root}/out").collect()}
-    # the final watermark is 13:51, so only the windows ending by then are closed and written
-    assert got == {10: 1, 12: 1}
+def _landed_orders(rnd, batches):
+    """Made-up deliveries by batch, with repeats, late rows and ids that first come too late."""
+    return [[(f"o{rnd.randrange(90)}", 1_700_000_000 + batch * 3600 + rnd.randrange(-5000, 3600), float(rnd.randrange(9))) for _ in range(30)]
+            for batch in range(batches)]
+
+
+def test_stopped_stream_goes_on_without_loss_or_repeats(spark, tmp_path):
+    batches = _landed_orders(random.Random(11), 10)
+    (tmp_path / "in").mkdir()
+    for i, rows in enumerate(batches):
+        frame = spark.createDataFrame(rows, "order_id string, t long, amount double").selectExpr(
+            "order_id", "'u' AS user_id", "amount", "timestamp_seconds(t) AS event_time", f"timestamp_seconds({i}) AS arrived_at")
+        frame.coalesce(1).write.parquet(f"{tmp_path}/in/{i}")
+        for name in os.listdir(tmp_path / "in" / str(i)):
+            os.utime(tmp_path / "in" / str(i) / name, (1_700_000_000 + i, 1_700_000_000 + i))
+
+    def events():
+        return orders.stream_files(spark, f"{tmp_path}/in", orders.ORDER_EVENT_SCHEMA, "parquet", 1, recursiveFileLookup=True)
+
+    query = orders.follow_orders(events(), f"{tmp_path}/out", {"processingTime": "0 seconds"}, state_partitions=3)
+    for _ in range(600):
+        if sum(p.numInputRows > 0 for p in query.recentProgress) >= 3:
+            break
+        time.sleep(0.1)
+    query.stop()
+    found = orders.serve_orders(events(), f"{tmp_path}/out", state_partitions=3).collect()
+    emitted, latest = {}, None
+    for rows in batches:
+        passing = {}
+        for order_id, t, amount in rows:
+            if (latest is None or t > latest - 600) and order_id not in emitted:
+                passing.setdefault(order_id, set()).add((t, amount))
+        emitted |= passing
+        latest = max([t for _, t, _ in rows] + ([latest] if latest else []))
+    assert sorted(r["order_id"] for r in found) == sorted(emitted)
+    assert all((int(r["event_time"].timestamp()), r["amount"]) in emitted[r["order_id"]] for r in found)
+    assert orders.serve_orders(events(), f"{tmp_path}/out", state_partitions=3).count() == len(found)
