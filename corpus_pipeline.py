@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dataloom.llm import byte_bpe, exact_dedup, language_id, mixing, simhash
 from dataloom.llm.queries import weights_in_turn
-from dataloom.llm.tables import written
-from dataloom.session import load_table
+from dataloom.session import load_table, written
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dataloom.llm.tables import written
-from dataloom.session import run_dir, unique_name
+from dataloom.session import run_dir, unique_name, written
 
 
 def text_digest(text: Column) -> Column:
