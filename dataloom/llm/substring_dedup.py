@@ -23,22 +23,22 @@ MIX = np.random.default_rng(0).integers(1, 1 << 63, 256, np.uint64) | np.uint64(
 
 
 class _Codes(dict):
-    """32-bit hashes of words."""
+    """64-bit hashes of words."""
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= REMEMBERED:
             self.clear()
-        code = self[word] = xxhash.xxh32_intdigest(word)
+        code = self[word] = xxhash.xxh64_intdigest(word)
         return code
 
     def of(self, text: bytes | None) -> np.ndarray:
         words = (text or b"").split()
-        return np.fromiter(map(self.__getitem__, words), np.uint32, len(words))
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
 def _anchors(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchors of a document: their hashes, and the first and last window that each stands for."""
-    size = max(1, window // 2 - 1)  # short enough for few anchors, long enough that few occur by chance
+    size = window // 2 + 1  # short enough for few anchors, long enough that few occur by chance
     if len(codes) < window:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     count = len(codes) - size + 1
@@ -105,7 +105,7 @@ def _repeats(segments: DataFrame, window: int) -> DataFrame:
     The segments of an anchor arrive by id, so the first one with a window has the smallest. A table holds each
     different passage once, however many documents repeat it.
     """
-    size = 4 * window
+    size = 8 * window
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, current = {}, None
@@ -115,11 +115,11 @@ def _repeats(segments: DataFrame, window: int) -> DataFrame:
                 if anchor != current:
                     table, current = {}, anchor
                 begin = None
-                for i in range(0, len(words) - size + 1, 4):
+                for i in range(0, len(words) - size + 1, 8):
                     if table.setdefault(words[i:i + size], doc) < doc:
                         if begin is None:
-                            begin = i // 4
-                        end = i // 4 + window
+                            begin = i // 8
+                        end = i // 8 + window
                     elif begin is not None:
                         found.append((row, start + begin, start + end))
                         begin = None

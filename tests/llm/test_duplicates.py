@@ -97,6 +97,14 @@ def test_a_copy_does_not_take_other_texts_of_its_id_along(spark):
     assert sorted(kept, key=str) == [(1, text), (2, other), (None, text)]
 
 
+def test_numbers_in_templates_keep_passages_apart(spark):
+    """Texts that differ in one word only, with two words whose 32-bit hashes are equal."""
+    template = "a b c d e f g h i j k l "
+    texts = [(0, template + "w43506"), (1, template + "w309770"), *((i, template + f"w{i}") for i in range(2, 2000))]
+    got = substring_dedup.drop_repeated_passages(spark.createDataFrame(texts, "doc_id bigint, text string"), window=13)
+    assert got.where("n_removed > 0").count() == 0 and got.count() == len(texts)
+
+
 def test_repeated_passages_match_brute_force(spark):
     rnd = random.Random(2)
     passages = [[rnd.choice("abcdefgh") * rnd.randint(1, 3) for _ in range(n)] for n in (5, 6, 9, 20, 40)]
