@@ -38,7 +38,7 @@ class _Codes(dict):
 
 def _anchors(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchors of a document: their hashes, and the first and last window that each stands for."""
-    size = window // 2 + 1  # short enough for few anchors, long enough that few occur by chance
+    size = max(1, window // 2 - 1)  # short enough for few anchors, long enough that few occur by chance
     if len(codes) < window:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
     count = len(codes) - size + 1
@@ -79,9 +79,12 @@ def _shared_anchors(rows: DataFrame, window: int) -> DataFrame:
 
 
 def _segments(rows: DataFrame, window: int) -> DataFrame:
-    """The words around every shared anchor, as far as its windows reach."""
+    """The codes of the windows of every shared anchor.
+
+    Codes have 64 bits. Windows that differ in one word never share a code, unless the words do.
+    """
     def convert(part: pa.RecordBatch, codes: _Codes) -> list[pa.Array]:
-        anchor, start, words, of = [], [], [], []
+        anchor, start, windows, of = [], [], [], []
         for i, (text, shared) in enumerate(zip(part.column("text").to_pylist(), part.column("anchors"))):
             own = codes.of(text)
             hashes, first, last = _anchors(own, window)
@@ -89,13 +92,15 @@ def _segments(rows: DataFrame, window: int) -> DataFrame:
             anchor.append(hashes[keep])
             start.append(first[keep])
             of += [i] * int(keep.sum())
-            words += [own[a:b + window].tobytes() for a, b in zip(first[keep].tolist(), last[keep].tolist())]
+            count = max(len(own) - window + 1, 0)
+            codes_of = sum((own[i:i + count] * MIX[i % len(MIX)] for i in range(window)), np.zeros(count, np.uint64)).view(np.int64)
+            windows += [codes_of[a:b + 1].tobytes() for a, b in zip(first[keep].tolist(), last[keep].tolist())]
         of = pa.array(of, pa.int64())
         return [pa.array(_joined(anchor)), part.column("id").take(of), part.column("row").take(of),
-                pa.array(_joined(start).astype(np.int32)), pa.array(words, pa.binary())]
+                pa.array(_joined(start).astype(np.int32)), pa.array(windows, pa.binary())]
 
     schema = T.StructType([T.StructField("anchor", T.LongType()), rows.schema["id"], T.StructField("row", T.LongType()),
-                           T.StructField("start", T.IntegerType()), T.StructField("words", T.BinaryType())])
+                           T.StructField("start", T.IntegerType()), T.StructField("windows", T.BinaryType())])
     return _map_texts(rows.select("id", "row", "text", "anchors"), schema, convert)
 
 
@@ -105,21 +110,19 @@ def _repeats(segments: DataFrame, window: int) -> DataFrame:
     The segments of an anchor arrive by id, so the first one with a window has the smallest. A table holds each
     different passage once, however many documents repeat it.
     """
-    size = 8 * window
-
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, current = {}, None
         for batch in batches:
             found = []
-            for anchor, doc, row, start, words in zip(*(c.to_pylist() for c in batch.columns)):
+            for anchor, doc, row, start, windows in zip(*(c.to_pylist() for c in batch.columns)):
                 if anchor != current:
                     table, current = {}, anchor
                 begin = None
-                for i in range(0, len(words) - size + 1, 8):
-                    if table.setdefault(words[i:i + size], doc) < doc:
+                for i, code in enumerate(np.frombuffer(windows, np.int64).tolist()):
+                    if table.setdefault(code, doc) < doc:
                         if begin is None:
-                            begin = i // 8
-                        end = i // 8 + window
+                            begin = i
+                        end = i + window
                     elif begin is not None:
                         found.append((row, start + begin, start + end))
                         begin = None
