@@ -277,3 +277,9 @@ def test_sql_over_files_may_name_the_alias_in_text(spark, tmp_path):
 def test_amounts_round_half_up(spark):
     from dataloom.functions.dates import format_amount
     assert spark.sql("select 0.125D as x").select(format_amount(F.col("x"))).first()[0] == "0.13"
+
+
+def test_each_bucket_is_one_file(spark):
+    table_sinks.ensure_database(spark, "io_tests")
+    table_sinks.write_bucketed(spark.range(0, 1000, 1, 20).withColumnRenamed("id", "k"), "io_tests.in_buckets", 6, ["k"])
+    assert spark.table("io_tests.in_buckets").count() == 1000 and len(spark.table("io_tests.in_buckets").inputFiles()) == 6
