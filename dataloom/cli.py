@@ -15,7 +15,7 @@ import sys
 from collections.abc import Callable
 
 PLAN_MODULES = ["retail", "purchases", "staff", "logs", "media", "orders", "insurance", "profiles", "sensors",
-                "crm", "quotes", "streams", "baskets", "identity"]
+                "crm", "quotes", "streams", "baskets", "identity", "campaigns"]
 
 
 def jobs() -> dict[str, Callable]:

@@ -149,6 +149,34 @@ def next_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], value:
     return n.drop("_prev", "has_prev", "has_next")
 
 
+def trailing_stats(df: DataFrame, keys: Sequence[str], ts: str, value: str, seconds: int) -> DataFrame:
+    """Each row with ``n``, ``mean`` and ``stddev`` (of a sample) of ``value`` over the ``seconds`` before it.
+
+    Only rows of the same keys that are strictly earlier count; rows without a time are dropped. Time is cut into blocks
+    as long as the span, so what precedes a row is the beginning of its own block and the end of the one before. A task
+    holds two blocks of a key, however long its history is, and nothing is subtracted from running sums.
+    """
+    span = seconds * 1_000_000
+    copies = df.where(F.col(ts).isNotNull()).select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("_old"))
+    t = F.unix_micros(ts) + F.when(F.col("_old"), F.lit(span)).otherwise(0)  # older rows move to the next block
+    placed = copies.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_old", t.alias("_t"), (t - F.pmod(t, F.lit(span))).alias("_block"),
+                           F.col(value).alias("_v"), F.when(~F.col("_old"), F.struct(*df.columns)).alias("_row"))
+    block = Window.partitionBy(*[f"_k{i}" for i in range(len(keys))], "_block")
+    begin = block.orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    end = block.orderBy(F.desc("_t")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    stats = {}
+    for name, old, w in (("a", False, begin), ("b", True, end)):
+        v = F.when(F.col("_old") == old, F.col("_v"))
+        stats |= {f"_n{name}": F.count(v).over(w), f"_m{name}": F.coalesce(F.avg(v).over(w), F.lit(0.0)),
+                  f"_s{name}": F.coalesce(F.var_pop(v).over(w), F.lit(0.0))}
+    n = F.col("_na") + F.col("_nb")
+    squares = (F.col("_na") * F.col("_sa") + F.col("_nb") * F.col("_sb")
+               + (F.col("_ma") - F.col("_mb")) ** 2 * F.col("_na") * F.col("_nb") / n)
+    return placed.withColumns(stats).where(~F.col("_old")).select(
+        "_row.*", n.alias("n"), F.when(n > 0, (F.col("_na") * F.col("_ma") + F.col("_nb") * F.col("_mb")) / n).alias("mean"),
+        F.when(n > 1, F.sqrt(squares / (n - 1))).alias("stddev"))
+
+
 # Trend labels of a purchase against the customer's previous purchase.
 TREND_FIRST = "very first trans"
 TREND_UP = "purchase increased"

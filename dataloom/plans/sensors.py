@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dataloom.operators.cleanse import blank_to_null, drop_repeated_columns, lift_marker
 from dataloom.operators.quality import find_non_numeric, to_number
+from dataloom.operators.windows import trailing_stats
 from dataloom.plans.common import table
 from dataloom.session import run_dir
 from dataloom.sinks import files as file_sinks
@@ -15,6 +16,9 @@ SENSOR_COLUMNS = ["ts", "prod_id", "station_id", "sensor", "value", "station_id_
 # The source repeats two columns; each copy maps to its original.
 REPEATED_COLUMNS = {"station_id_b": "station_id", "prod_id_b": "prod_id"}
 STATUS_SENSOR = "STATUS"
+FINITE = "abs(value) < double('infinity')"
+# A reading is unusual if it is further than this many standard deviations from the mean of the last day.
+LIMIT_DEVIATIONS, LIMIT_SECONDS, LIMIT_READINGS = 3, 24 * 3600, 10
 TS_FORMAT = "yyyy-MM-dd HH:mm:ss"
 TS_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
@@ -113,9 +117,7 @@ def failure_profile(readings: DataFrame) -> DataFrame:
     """
     status = readings.groupBy("part_id").agg(F.max(F.col("status") == "NOK").alias("_failed"), F.max(F.col("status") == "OK").alias("_good")).select(
         "part_id", F.when(F.col("_failed"), "NOK").when(F.col("_good"), "OK").alias("part_status"))
-    value = F.col("value")
-    finite = value.isNotNull() & ~F.isnan("value") & (F.abs("value") != float("inf"))
-    per_part = readings.where(finite).groupBy("station_id", "sensor", "part_id").agg(
+    per_part = readings.where(FINITE).groupBy("station_id", "sensor", "part_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("value").alias("total"), F.min("value").alias("low"), F.max("value").alias("high"))
     return per_part.join(status, "part_id").groupBy("station_id", "sensor", "part_status").agg(
         F.count(F.lit(1)).alias("parts"), F.sum("n").alias("readings"), (F.sum("total") / F.sum("n")).alias("avg_value"),
@@ -134,3 +136,29 @@ SELECT station_id, sensor, part_status, CAST(count(DISTINCT part_id) AS BIGINT)
        avg(value) AS avg_value, min(value) AS min_value, max(value) AS max_value
 FROM tidy JOIN st USING (part_id) WHERE value IS NOT NULL AND isfinite(value) GROUP BY station_id, sensor, part_status
 """
+
+
+def drift_alerts(readings: DataFrame) -> DataFrame:
+    """Readings outside the control limits of the 24 hours before them at their station and sensor.
+
+    A reading needs at least ten earlier ones to be judged. Repeated rows count, and are reported, each time.
+    """
+    judged = trailing_stats(readings.where(FINITE), ["station_id", "sensor"], "ts", "value", LIMIT_SECONDS).where(F.col("n") >= LIMIT_READINGS)
+    margin = LIMIT_DEVIATIONS * F.col("stddev")
+    return judged.where(F.abs(F.col("value") - F.col("mean")) > margin).select(
+        "ts", "station_id", "sensor", "part_id", "value", F.col("mean").alias("avg_value"),
+        (F.col("mean") - margin).alias("lower_limit"), (F.col("mean") + margin).alias("upper_limit"))
+
+
+def sensor_drift_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Sensor readings that left the usual range of their station, to catch drifting machines early."""
+    return drift_alerts(tidy(table(spark, base, "sensor_readings"))[0])
+
+
+SENSOR_DRIFT_ALERTS_SQL = _TIDY_SQL + """,
+ h AS (SELECT *, count(*) OVER w AS n, avg(value) OVER w AS avg_value, stddev_samp(value) OVER w AS dev
+       FROM tidy WHERE value IS NOT NULL AND isfinite(value)
+       WINDOW w AS (PARTITION BY station_id, sensor ORDER BY ts RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 1 SECOND PRECEDING))
+SELECT ts, station_id, sensor, part_id, value, avg_value, avg_value - 3 * dev AS lower_limit, avg_value + 3 * dev AS upper_limit
+FROM h WHERE n >= 10 AND abs(value - avg_value) > 3 * dev
+"""

@@ -15,9 +15,13 @@ Rows at or before it are late and dropped.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dataloom.functions.dates import utc_date
 
@@ -102,32 +106,74 @@ def start_parquet_sink(result: DataFrame, path: str, checkpoint: str, partition_
     return writer.start()
 
 
-def follow_orders(events: DataFrame, folder: str, trigger: dict | None = None, state_partitions: int = 8) -> StreamingQuery:
-    """Start the deduplicating stream, with its sink in ``folder/orders`` and its checkpoint beside it.
-
-    A start after a stop or crash goes on where the last one ended. ``state_partitions`` spreads the remembered ids over
-    tasks; the first start fixes it.
-    """
+def _follow(result: DataFrame, path: str, checkpoint: str, trigger: dict | None, state_partitions: int, partition_by: tuple[str, ...]) -> StreamingQuery:
     settings = {"spark.sql.shuffle.partitions": str(state_partitions),
                 # with room for a second stateful step, Spark would judge late rows by the watermark of the batch before
                 "spark.sql.streaming.statefulOperator.allowMultiple": "false"}
-    conf = events.sparkSession.conf
+    conf = result.sparkSession.conf
     before = {name: conf.get(name) for name in settings}
     try:
         for name, value in settings.items():
             conf.set(name, value)
-        return start_parquet_sink(dedup_orders(events), f"{folder}/orders", f"{folder}/checkpoint", trigger=trigger)
+        return start_parquet_sink(result, path, checkpoint, partition_by, trigger)
     finally:
         for name, value in before.items():
             conf.set(name, value)
 
 
+def follow_orders(events: DataFrame, folder: str, trigger: dict | None = None, state_partitions: int = 8) -> StreamingQuery:
+    """Start the deduplicating stream, with its sink in ``folder/orders`` and its checkpoint beside it.
+
+    A start after a stop or crash goes on where the last one ended. ``state_partitions`` spreads the remembered ids over
+    tasks; the first start fixes it.
+    """
+    return _follow(dedup_orders(events), f"{folder}/orders", f"{folder}/checkpoint", trigger, state_partitions, ("event_date",))
+
+
 def serve_orders(events: DataFrame, folder: str, state_partitions: int = 8) -> DataFrame:
     """Run the deduplicating stream over all files that have landed, and return the orders of its sink; see ``follow_orders``."""
     follow_orders(events, folder, {"availableNow": True}, state_partitions).awaitTermination()
     return events.sparkSession.read.schema(OUTPUT_SCHEMA).parquet(f"{folder}/orders").select(*OUTPUT_COLUMNS)
 
 
+def _amount_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The changes that an order's new deliveries make to the amount in ``state``."""
+    rows = pd.concat(batches).sort_values(["arrived", "amount", "event"]).drop_duplicates("arrived", keep="last")
+    rows["old_amount"] = rows["amount"].shift()
+    if state.exists:
+        rows.iloc[0, rows.columns.get_loc("old_amount")] = state.get[0]
+    state.update((float(rows["amount"].iloc[-1]),))
+    rows = rows[rows["old_amount"].notna() & (rows["old_amount"] != rows["amount"])]
+    yield pd.DataFrame({"order_id": key[0], "arrived": rows["arrived"], "event": rows["event"], "old_amount": rows["old_amount"],
+                        "new_amount": rows["amount"]})
+
+
+def amount_corrections(events: DataFrame) -> DataFrame:
+    """A row for each delivery that changes the amount of its order, with the amounts before and after.
+
+    Every delivery counts, however late, unless its amount is null or not a number; the first sets the amount. So an
+    order's last amount is remembered for ever. Of deliveries that arrive at the same time, the largest amount counts.
+    Triggers must follow the order of arrival, and deliveries of one moment come in one trigger.
+    """
+    counted = events.where(F.col("amount").isNotNull() & ~F.isnan("amount")).select(
+        "order_id", F.unix_micros("arrived_at").alias("arrived"), F.unix_micros("event_time").alias("event"), "amount")
+    changes = counted.groupBy("order_id").applyInPandasWithState(
+        _amount_changes, "order_id string, arrived bigint, event bigint, old_amount double, new_amount double", "amount double",
+        "append", GroupStateTimeout.NoTimeout)
+    return changes.select("order_id", F.timestamp_micros("arrived").alias("corrected_at"), utc_date(F.timestamp_micros("event")).alias("event_date"),
+                          "old_amount", "new_amount", (F.col("new_amount") - F.col("old_amount")).alias("change"))
+
+
+def serve_corrections(events: DataFrame, folder: str, state_partitions: int = 8) -> DataFrame:
+    """Run the stream of corrections over all files that have landed, and return the rows of its sink.
+
+    The sink is ``folder/corrections`` with a checkpoint beside it, so another call goes on where the last one ended.
+    """
+    result = amount_corrections(events)
+    _follow(result, f"{folder}/corrections", f"{folder}/corrections_checkpoint", {"availableNow": True}, state_partitions, ()).awaitTermination()
+    return events.sparkSession.read.schema(result.schema).parquet(f"{folder}/corrections")
+
+
 # ---------------------------------------------------------------- replays over a landed history
 
 def _with_batch(events: DataFrame, arrival: str) -> DataFrame:

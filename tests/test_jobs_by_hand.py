@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dataloom.operators.graphs import connected_components
-from dataloom.plans import baskets, crm, identity, insurance, logs, purchases, retail, sensors
+from dataloom.plans import baskets, campaigns, crm, identity, insurance, logs, purchases, retail, sensors
 
 PATRONS = "custid bigint, custfname string, custlname string, custage int, custprofession string"
 CRM = "custid bigint, firstname string, lastname string, city string, age int, createdt date, transactamt int, upddt date"
@@ -166,3 +166,38 @@ def test_margins_use_known_costs(spark, save):
     save("sale_costs", [(1, 4.0), (2, None), (3, -2.0), (9, 1.0)], "txnid bigint, cost double")
     base = save("purchases", [purchase(1, 1, "", 30.0), purchase(1, 1, "", 30.0), purchase(2, 1, "", 5.0), purchase(3, 1, "", -3.0), purchase(4, 1, "", 9.0)], PURCHASES)
     assert [tuple(r) for r in purchases.sale_margin_report(spark, base).collect()] == [("c", 2, 2.0, 27.0, 25.0, 1, 1)]
+
+
+def test_segments_of_few_distinct_customers(spark, save):
+    """With fewer distinct points than segments each point is one; equal customers share it, and the highest spend comes first."""
+    rows = [purchase(1, 1, "01-10-2024", 5.0), purchase(1, 1, "01-10-2024", 5.0), purchase(2, 2, "01-10-2024", 5.0), purchase(3, 3, "01-01-2024", 70.0),
+            purchase(4, 4, "01-10-2024", -3.0), purchase(5, 5, "01-10-2024", None), purchase(6, None, "01-10-2024", 9.0), purchase(7, 6, "bad", 9.0)]
+    found = [tuple(r) for r in campaigns.customer_segments(spark, save("purchases", rows, PURCHASES)).orderBy("custid").collect()]
+    assert found == [(1, 0, 1, 5.0, 2), (2, 0, 1, 5.0, 2), (3, 9, 1, 70.0, 1), (4, 0, 1, 0.0, 3), (5, 0, 1, 0.0, 3)]
+    empty = spark.createDataFrame([], PURCHASES)
+    assert campaigns.segment_customers(campaigns.customer_points(empty)).count() == 0
+
+
+def test_segments_tell_clear_groups_apart(spark):
+    rnd = random.Random(5)
+    centres = [(0, 0, 0), (9, 0, 0), (0, 9, 0), (0, 0, 9), (9, 9, 9)]
+    rows = [(i, float(i % 5), *(c + rnd.random() for c in centres[i % 5])) for i in range(200)]
+    points = spark.createDataFrame(rows, "custid int, spend double, x double, y double, z double")
+    assert all(r["segment"] == 5 - r["custid"] % 5 for r in campaigns.segment_customers(points).collect())
+
+
+def test_forecast_learns_from_earlier_months_only(spark):
+    """Regular buyers score higher than idle ones, and nothing in the month or after it changes a score."""
+    past = [(f"{m:02d}-05-2024", c) for c in range(20) for m in range(1, 12) if c < 10 or (m + c) % 5 == 0]
+    later = [("12-01-2024", 3), ("12-31-2024", 15), ("12-09-2024", 99), ("01-01-2025", 4)]
+
+    def forecast(days):
+        rows = [purchase(i, c, day, 1.0) for i, (day, c) in enumerate(days)]
+        return {r["custid"]: (round(r["score"], 9), r["active"]) for r in campaigns.forecast_activity(spark.createDataFrame(rows, PURCHASES), "2024-12").collect()}
+
+    found, before = forecast(past + later), forecast(past)
+    assert set(found) == set(range(20)) and {c for c, (_, active) in found.items() if active} == {3, 15}
+    assert {c: s for c, (s, _) in found.items()} == {c: s for c, (s, _) in before.items()}
+    assert min(found[c][0] for c in range(10)) > max(found[c][0] for c in range(10, 20))
+    assert forecast([("11-05-2024", 1), ("12-05-2024", 1)]) == {1: (0.5, True)}  # no month to learn from
+    assert forecast([]) == {}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import statistics
 
 import numpy as np
 import pytest
@@ -314,3 +315,17 @@ def test_expectations_and_schema_reports(spark, customers):
     assert got == {"f1": (True, [], []), "f2": (False, ["cat"], ["incr", "maxrate", "value"])}
     nulls = {r["column_name"]: r["null_rows"] for r in quality.null_counts(spark, customers, ["custid", "custlname"]).collect()}
     assert nulls == {"custid": 2, "custlname": 2}
+
+
+def test_trailing_stats_match_a_plain_count(spark):
+    """Ten seconds before each row, with ties, repeated rows, null keys and values, and times before 1970."""
+    rnd = random.Random(2)
+    rows = [(rnd.choice(["a", "b", None]), rnd.randrange(-40, 40), rnd.choice([None, 1.0, 2.5, 7.0])) for _ in range(300)]
+    df = spark.createDataFrame(rows, "k string, t int, v double").withColumn("at", F.timestamp_seconds("t"))
+    found = windows.trailing_stats(df, ["k"], "at", "v", 10).collect()
+    assert sorted(map(str, rows)) == sorted(str((r["k"], r["t"], r["v"])) for r in found)
+    for r in found:
+        past = [v for k, t, v in rows if k == r["k"] and r["t"] - 10 <= t < r["t"] and v is not None]
+        assert r["n"] == len(past)
+        assert r["mean"] == (pytest.approx(statistics.mean(past)) if past else None)
+        assert r["stddev"] == (pytest.approx(statistics.stdev(past), abs=1e-9) if len(past) > 1 else None)

@@ -117,3 +117,24 @@ def test_stopped_stream_goes_on_without_loss_or_repeats(spark, tmp_path):
     assert sorted(r["order_id"] for r in found) == sorted(emitted)
     assert all((int(r["event_time"].timestamp()), r["amount"]) in emitted[r["order_id"]] for r in found)
     assert orders.serve_orders(events(), f"{tmp_path}/out", state_partitions=3).count() == len(found)
+
+
+def test_corrections_go_on_after_a_stop(spark, tmp_path):
+    """Made-up deliveries (order, arrival, amount) in two arrivals; the second start knows the amounts of the first."""
+    def land(name, rows):
+        spark.createDataFrame(rows, "order_id string, a long, amount double").selectExpr(
+            "order_id", "'u' AS user_id", "amount", "timestamp_seconds(a - 90000) AS event_time", "timestamp_seconds(a) AS arrived_at",
+        ).coalesce(1).write.parquet(f"{tmp_path}/in/{name}")
+
+    def serve():
+        events = orders.stream_files(spark, f"{tmp_path}/in", orders.ORDER_EVENT_SCHEMA, "parquet", 1, recursiveFileLookup=True)
+        found = orders.serve_corrections(events, str(tmp_path), state_partitions=2)
+        return sorted((r["order_id"], int(r["corrected_at"].timestamp()), r["old_amount"], r["new_amount"], r["change"]) for r in found.collect())
+
+    land("1", [("a", 100000, 5.0), ("a", 100001, 7.0), ("a", 100002, 7.0), ("b", 100000, None), ("b", 100003, 2.0), ("c", 100000, 1.0),
+               ("c", 100004, 3.0), ("c", 100004, 4.0), ("A", 100005, 9.0)])
+    first = [("a", 100001, 5.0, 7.0, 2.0), ("c", 100004, 1.0, 4.0, 3.0)]
+    assert serve() == first
+    assert serve() == first  # nothing new has landed
+    land("2", [("a", 200000, 5.0), ("b", 200000, float("nan")), ("b", 200001, 2.0), ("c", 200000, 4.0), ("c", 200001, None), ("A", 200000, 1.0)])
+    assert serve() == sorted([*first, ("a", 200000, 7.0, 5.0, -2.0), ("A", 200000, 9.0, 1.0, -8.0)])
