@@ -25,6 +25,18 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def sorted_parts(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """``df`` range-sorted in parallel, with each row's partition ``_part`` and position in it ``_pos``, from 0.
+
+    The checkpoint fixes the partitions. Their number follows the size of the data and the session's settings.
+    """
+    shared_root(df.sparkSession)  # makes sure a checkpoint folder is set
+    row_id = F.monotonically_increasing_id()
+    # the id holds the partition in its upper bits and the position in its lower 33 bits
+    return df.orderBy(*order).checkpoint().withColumns({
+        "_part": F.shiftright(row_id, 33), "_pos": row_id.bitwiseAND(F.lit((1 << 33) - 1))})
+
+
 def sequence_number(df: DataFrame, order: Sequence[Column | str], out: str = "sno") -> DataFrame:
     """Gap-free running number 1..n over the whole table in ``order``.
 
@@ -35,11 +47,7 @@ def sequence_number(df: DataFrame, order: Sequence[Column | str], out: str = "sn
     numeric key and no task sees more than its range.
     """
     order_cols = [F.col(o).asc_nulls_last() if isinstance(o, str) else o for o in order]
-    shared_root(df.sparkSession)  # makes sure a checkpoint folder is set
-    row_id = F.monotonically_increasing_id()
-    # the id holds the partition in its upper bits and the position in its lower 33 bits
-    placed = df.orderBy(*order_cols).checkpoint().withColumns({
-        "_part": F.shiftright(row_id, 33), "_pos": row_id.bitwiseAND(F.lit((1 << 33) - 1))})
+    placed = sorted_parts(df, order_cols)
     counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
@@ -220,47 +228,31 @@ def nth_group(counts: DataFrame, within: Sequence[str], order: Sequence[Column],
     return ranked.where(F.col(out) == n)
 
 
-def bucketed_ranks(df: DataFrame, keys: Sequence[str], sort_key: Column, value: str,
-                   order: Sequence[Column], buckets: int = 64, accuracy: int = 10000) -> DataFrame:
-    """Row number, rank and dense rank within each key group, without sorting a whole group
-    in one task.
+def parallel_ranks(df: DataFrame, keys: Sequence[str], value: str, order: Sequence[Column]) -> DataFrame:
+    """``rn``, ``rnk`` and ``dense_rnk`` within each key group, without sorting a whole group in one task.
 
-    ``sort_key`` is numeric and ascends along ``order`` (negate it for a descending value);
-    rows with equal ``value`` must have equal ``sort_key``. Each group is cut into ranges by
-    its own approximate quantiles, rows are ranked inside their range, and the counts (and
-    distinct-value counts) of the earlier ranges of the group are added. Adds ``rn``, ``rnk``
-    and ``dense_rnk``; rows with a null ``sort_key`` rank last.
+    ``order`` starts with the order of ``value``, on which the ranks depend, and ends with a unique tie-breaker. All rows
+    are sorted in parallel and ranked inside their partition; one summary row per group and partition adds what comes
+    before. A value that fills several partitions has the rank of its first row in all of them.
     """
-    keys = list(keys)
-    keyed = df.withColumn("_sk", sort_key.cast("double"))
-    probs = [i / buckets for i in range(1, buckets)]
-    if keys:
-        bounds = keyed.groupBy(*[F.col(k).alias(f"_g{i}") for i, k in enumerate(keys)]).agg(
-            F.percentile_approx("_sk", probs, accuracy).alias("_bounds"))
-        cond = [F.col(k).eqNullSafe(F.col(f"_g{i}")) for i, k in enumerate(keys)]
-        with_bounds = keyed.join(bounds, cond, "inner").drop(*[f"_g{i}" for i in range(len(keys))])
-    else:
-        found = sorted(set(keyed.where(F.col("_sk").isNotNull()).approxQuantile("_sk", probs, 1.0 / (4 * buckets))))
-        with_bounds = keyed.withColumn("_bounds", F.array(*[F.lit(float(b)) for b in found]).cast("array<double>"))
-    bucket = F.when(F.col("_sk").isNull(), F.lit(buckets + 1)).otherwise(
-        F.size(F.filter(F.coalesce(F.col("_bounds"), F.array().cast("array<double>")), lambda b: b < F.col("_sk"))))
-    bucketed = with_bounds.withColumn("_b", bucket.cast("int")).drop("_bounds")
-    w = Window.partitionBy(*keys, "_b")
-    value_order = [o for o in order][:1]
-    local = bucketed.withColumns({
-        "_rn": F.row_number().over(w.orderBy(*order)),
-        "_rk": F.rank().over(w.orderBy(*value_order)),
-        "_dr": F.dense_rank().over(w.orderBy(*value_order)),
-    })
-    stats = bucketed.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_n"), F.count_distinct(value).alias("_nd"))
-    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = stats.select(*[F.col(k).alias(f"_o{i}") for i, k in enumerate(keys)], F.col("_b").alias("_ob"),
-                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_on"),
-                           F.coalesce(F.sum("_nd").over(before), F.lit(0)).alias("_ond"))
-    cond = [F.col(k).eqNullSafe(F.col(f"_o{i}")) for i, k in enumerate(keys)] + [F.col("_b") == F.col("_ob")]
-    joined = local.join(offsets, cond, "inner")
-    return joined.select(
-        *df.columns,
-        (F.col("_on") + F.col("_rn")).cast("int").alias("rn"),
-        (F.col("_on") + F.col("_rk")).cast("int").alias("rnk"),
-        (F.col("_ond") + F.col("_dr")).cast("int").alias("dense_rnk"))
+    local = sorted_parts(df, [*keys, *order])
+    within = Window.partitionBy(*keys, "_part").orderBy(order[0])
+    local = local.withColumns({"_rk": F.rank().over(within), "_dr": F.dense_rank().over(within)})
+    group = [f"_g{i}" for i in range(len(keys))]
+    boxed = F.struct(value)  # a null value is a value, too
+    parts = local.groupBy(*[F.col(k).alias(g) for k, g in zip(keys, group)], F.col("_part").alias("_p")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_start"), F.max("_rk").alias("_last_rk"), F.max("_dr").alias("_nd"),
+        F.min_by(boxed, "_pos").alias("_first"), F.max_by(boxed, "_pos").alias("_last"))
+    in_order = Window.partitionBy(*group).orderBy("_p")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumns({"_goes_on": F.lag("_last").over(in_order).eqNullSafe(F.col("_first")),
+                               "_before": F.coalesce(F.sum("_n").over(earlier), F.lit(0))})
+    starts_here = ~(F.col("_goes_on") & (F.col("_last_rk") == 1))
+    parts = parts.withColumn("_last_start", F.when(starts_here, F.col("_before") + F.col("_last_rk")))
+    parts = parts.select(
+        *group, "_p", "_start", "_before", F.when(F.col("_goes_on"), F.last("_last_start", ignorenulls=True).over(earlier)).alias("_first_rank"),
+        (F.coalesce(F.sum(F.col("_nd") - F.col("_goes_on").cast("int")).over(earlier), F.lit(0)) - F.col("_goes_on").cast("int")).alias("_values"))
+    joined = local.join(parts, [F.col(k).eqNullSafe(F.col(g)) for k, g in zip(keys, group)] + [F.col("_part") == F.col("_p")], "inner")
+    rank = F.when((F.col("_rk") == 1) & F.col("_first_rank").isNotNull(), F.col("_first_rank")).otherwise(F.col("_before") + F.col("_rk"))
+    return joined.select(*df.columns, (F.col("_before") + F.col("_pos") - F.col("_start") + 1).cast("int").alias("rn"),
+                         rank.cast("int").alias("rnk"), (F.col("_values") + F.col("_dr")).cast("int").alias("dense_rnk"))

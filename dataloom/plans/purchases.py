@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dataloom.functions.dates import date_bounds, date_parts
 from dataloom.operators import aggregates, quality, rules
 from dataloom.operators.ordering import top_k
-from dataloom.operators.windows import (bucketed_ranks, neighbours, nth_highest, sequence_number,
+from dataloom.operators.windows import (neighbours, nth_highest, parallel_ranks, sequence_number,
                                         top_n_per_group, trend_label)
 from dataloom.plans.common import (DATED_PURCHASES_SQL, DISTINCT_PURCHASES_SQL, dated_purchases,
                                    distinct_purchases, purchase_date, table, with_ctes)
@@ -341,11 +341,10 @@ WHERE pos <= 3
 def purchase_amount_ranks(spark: SparkSession, base: str) -> DataFrame:
     """Row number, rank and dense rank by amount (descending) within each category.
 
-    Each category is cut into amount ranges by its own quantiles, so a dominant category is
-    ranked by many tasks.
+    All purchases are sorted in parallel, so a dominant category is ranked by many tasks.
     """
     df = _distinct(spark, base, "category", "amt").where(F.col("amt").isNotNull()).select("txnid", "category", "amt")
-    return bucketed_ranks(df, ["category"], -F.col("amt"), "amt", [F.desc("amt"), F.asc("txnid")])
+    return parallel_ranks(df, ["category"], "amt", [F.desc("amt"), F.asc("txnid")])
 
 
 PURCHASE_AMOUNT_RANKS_SQL = with_ctes("""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dataloom.operators import aggregates, rules
-from dataloom.operators.windows import bucketed_ranks, top_groups
+from dataloom.operators.windows import parallel_ranks, top_groups
 from dataloom.plans.common import table
 
 
@@ -76,11 +76,11 @@ SELECT dept, total_sal FROM t WHERE total_sal = (SELECT max(total_sal) FROM t)
 def staff_dept_salary_ranking(spark: SparkSession, base: str) -> DataFrame:
     """Per department, the salary range and each employee's salary position.
 
-    Positions come from range-bucketed ranking, so a department holding most of the roster is
+    Positions come from a parallel sort, so a department holding most of the roster is
     still ranked by many tasks; the range is a per-department aggregate joined back.
     """
     staff = _staff(spark, base).select("id", "dept", "sal")
-    ranked = bucketed_ranks(staff, ["dept"], -F.col("sal"), "sal", [F.col("sal").desc_nulls_last(), F.asc("id")])
+    ranked = parallel_ranks(staff, ["dept"], "sal", [F.col("sal").desc_nulls_last(), F.asc("id")])
     ranges = staff.groupBy("dept").agg(F.max("sal").alias("max_sal"), F.min("sal").alias("min_sal"))
     return ranked.join(ranges, "dept", "left").select("id", "dept", "sal", "max_sal", "min_sal", "rn")
 

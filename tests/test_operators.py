@@ -177,12 +177,23 @@ def test_sequence_number_of_an_empty_table(spark):
     assert windows.sequence_number(spark.createDataFrame([], "id int"), ["id"]).collect() == []
 
 
-def test_bucketed_ranks_match_window_ranks(spark):
+@pytest.fixture()
+def many_partitions(spark):
+    """Keeps small sorted tables in several partitions, as large ones are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.mark.parametrize("keys", [["g"], []])
+def test_parallel_ranks_match_window_ranks(spark, many_partitions, keys):
+    """One value holds half the rows and fills several partitions; some values and groups are null."""
     rnd = random.Random(5)
-    rows = [(i, rnd.choice(["a", "a", "a", "b", None]), float(rnd.randrange(20))) for i in range(400)]
+    rows = [(i, rnd.choice(["a", "a", "a", "a", "b", None]), rnd.choice([7.0, 7.0, 7.0, None, float(rnd.randrange(20)), float("nan")])) for i in range(600)]
     df = spark.createDataFrame(rows, "id int, g string, v double")
-    got = windows.bucketed_ranks(df, ["g"], -F.col("v"), "v", [F.desc("v"), F.asc("id")], buckets=6)
-    want = windows.rank_rows(df, ["g"], [F.desc("v")], [F.asc("id")])
+    got = windows.parallel_ranks(df, keys, "v", [F.desc("v"), F.asc("id")])
+    assert windows.sorted_parts(df, [*keys, F.desc("v"), F.asc("id")]).where("v = 7").select("_part").distinct().count() > 2
+    want = windows.rank_rows(df, keys, [F.desc("v")], [F.asc("id")])
     assert sorted(tuple(r) for r in got.select("id", "rn", "rnk", "dense_rnk").collect()) == \
         sorted(tuple(r) for r in want.select("id", "rn", "rnk", "dense_rnk").collect())
 
@@ -196,10 +207,10 @@ def test_top_n_and_nth_highest(spark):
     assert sorted(r["id"] for r in second.collect()) == [4, 7]
 
 
-def test_exact_quantiles_match_definition(spark):
+def test_exact_quantiles_match_definition(spark, many_partitions):
     values = [float(v) for v in np.random.default_rng(1).integers(0, 50, 333)] + [None]
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    got = aggregates.exact_quantiles(df, "x", [0.25, 0.5, 0.75], ["q1", "m", "q3"], buckets=5).collect()[0]
+    got = aggregates.exact_quantiles(df, "x", [0.25, 0.5, 0.75], ["q1", "m", "q3"]).collect()[0]
     data = sorted(v for v in values if v is not None)
     want = [data[int(np.ceil(p * len(data))) - 1] for p in (0.25, 0.5, 0.75)]
     assert [got["q1"], got["m"], got["q3"]] == want
