@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from dataloom.operators.graphs import connected_components
 from dataloom.session import written
 
-# Rows per cell that the size of the codebooks aims at, and rows of a block that one task compares at once.
+# Rows per cell that the size of the codebooks aims at, and rows that are compared at once.
 CELL_ROWS, BLOCK_ROWS = 256, 1024
 
 
@@ -23,12 +23,23 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.maximum((points ** 2).sum(1)[:, None] - 2 * points @ centres.T + (centres ** 2).sum(1), 0)
 
 
+def _slices(points: np.ndarray) -> Iterator[np.ndarray]:
+    """A few rows at a time, which bounds the memory for their distances."""
+    for start in range(0, max(len(points), 1), BLOCK_ROWS):
+        yield points[start:start + BLOCK_ROWS]
+
+
+def _home(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The nearest centre of each point."""
+    return np.concatenate([_nearest(part, centres).argmin(1) for part in _slices(points)])
+
+
 def _codebook(points: np.ndarray, size: int, rng: np.random.Generator, rounds: int = 10) -> np.ndarray:
     if not points.shape[1]:  # the first half of vectors with one component
         return points[:1]
     centres = points[rng.choice(len(points), min(size, len(points)), replace=False)]
     for _ in range(rounds):
-        at = _nearest(points, centres).argmin(1)
+        at = _home(points, centres)
         counts = np.bincount(at, minlength=len(centres))
         sums = np.stack([np.bincount(at, column, len(centres)) for column in points.T], axis=1)
         centres = np.where(counts[:, None] > 0, sums / np.maximum(counts, 1)[:, None], centres)
@@ -52,9 +63,19 @@ class MultiIndex:
         noise /= np.maximum(np.linalg.norm(noise, axis=1, keepdims=True), 1e-12)
         moved = min_cosine * sample + math.sqrt(max(0.0, 1 - min_cosine ** 2)) * noise
         self.cells = len(self.books[0]) * len(self.books[1])
-        self.visits = self.cells
-        rank = (self.visit(sample) == self.visit(moved)[:, :1]).argmax(1)
-        self.visits = int(np.quantile(rank, recall, method="higher")) + 1
+        rank = np.concatenate([self._cells_before(*pair) for pair in zip(_slices(sample), _slices(moved))])
+        self.visits = min(int(np.quantile(rank, recall, method="higher")) + 1, self.cells)
+
+    def _halves(self, vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        return list(zip((vectors[:, :self.half], vectors[:, self.half:]), self.books))
+
+    def _cells_before(self, vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """How many cells are nearer to each vector than the own cell of its counterpart in ``others``."""
+        first, second = (_nearest(part, book) for part, book in self._halves(vectors))
+        home = [_home(part, book) for part, book in self._halves(others)]
+        each = np.arange(len(vectors))
+        limit = first[each, home[0]] + second[each, home[1]]
+        return np.array([np.searchsorted(np.sort(b), top - a).sum() for a, b, top in zip(first, second, limit)])
 
     def visit(self, vectors: np.ndarray) -> np.ndarray:
         """The nearest cells of each vector in order of distance, its own first.
@@ -63,14 +84,19 @@ class MultiIndex:
         distance, the cell of the i-th and j-th centre has i * j - 1 cells before it, so only pairs with
         i * j up to the number of visits can be among the nearest.
         """
-        near = [_nearest(part, book) for part, book in zip((vectors[:, :self.half], vectors[:, self.half:]), self.books)]
-        order = [d.argsort(1, kind="stable") for d in near]
-        i, j = np.meshgrid(*(np.arange(len(b)) for b in self.books), indexing="ij")
-        front = (i + 1) * (j + 1) <= self.visits
-        first, second = order[0][:, i[front]], order[1][:, j[front]]
-        total = np.take_along_axis(near[0], first, 1) + np.take_along_axis(near[1], second, 1)
-        nearest = total.argsort(1, kind="stable")[:, :self.visits]
-        return np.take_along_axis(first * len(self.books[1]) + second, nearest, 1)
+        i = np.arange(min(self.visits, len(self.books[0])))
+        width = np.minimum(self.visits // (i + 1), len(self.books[1]))
+        i = np.repeat(i, width)
+        j = np.arange(len(i)) - np.repeat(width.cumsum() - width, width)
+        found = []
+        for part in _slices(vectors):
+            near = [_nearest(half, book) for half, book in self._halves(part)]
+            order = [d.argsort(1, kind="stable") for d in near]
+            first, second = order[0][:, i], order[1][:, j]
+            total = np.take_along_axis(near[0], first, 1) + np.take_along_axis(near[1], second, 1)
+            nearest = total.argsort(1, kind="stable")[:, :self.visits]
+            found.append(np.take_along_axis(first * len(self.books[1]) + second, nearest, 1))
+        return np.concatenate(found)
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -148,7 +174,7 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.98, recall: float = 0
 
     Equal vectors are compared once. Every distinct vector is stored in its nearest cell and searches as many of
     the nearest cells as ``recall`` needs; what it meets there is verified. Only the codebooks and that number
-    come from a sample of up to ``sample`` vectors. Vectors of different lengths never link, and each length has
+    come from a sample of up to ``sample`` vectors, so a codebook has at most that many centres. Vectors of different lengths never link, and each length has
     an index of its own. Large cells are compared in blocks, and a block returns
     counts and one link per vector, never all pairs.
 
@@ -171,8 +197,7 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.98, recall: float = 0
         index = None
         if count > CELL_ROWS:
             chosen = distinct.where(F.size("vector") == length).select("vector").orderBy(F.xxhash64("vector")).limit(sample).toPandas()["vector"]
-            size = min(math.ceil(math.sqrt(count / CELL_ROWS)), math.ceil(math.sqrt(len(chosen))))
-            index = MultiIndex(_unit(chosen), size, min_cosine, recall)
+            index = MultiIndex(_unit(chosen), math.ceil(math.sqrt(count / CELL_ROWS)), min_cosine, recall)
         indexes[length] = cells, index
         cells += index.cells if index else 1
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -165,3 +166,18 @@ def test_vectors_of_every_length_link(spark):
 def test_only_two_or_three_bits(spark):
     with pytest.raises(ValueError):
         simhash.near_fingerprints(spark.range(1), 5)
+
+
+def test_fitting_many_cells_takes_little_memory():
+    """The number of visits is what a full ranking of the cells gives, and 10,000 cells take no more than 100 MB."""
+    sample = np.random.default_rng(4).normal(size=(3000, 16))
+    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+    tracemalloc.start()
+    index = embedding_dedup.MultiIndex(sample, 100, 0.98, 0.99)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert index.cells == 10_000 and peak < 100e6
+    cells = index.visit(sample[:50])
+    near = [((part[:, None] - book) ** 2).sum(2) for part, book in zip((sample[:50, :8], sample[:50, 8:]), index.books)]
+    total = (near[0][:, :, None] + near[1][:, None]).reshape(50, -1)
+    assert np.allclose(np.take_along_axis(total, cells, 1), np.sort(total)[:, :index.visits])
