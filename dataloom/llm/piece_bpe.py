@@ -18,6 +18,9 @@ from dataloom.llm.merge_queue import MergeQueue
 MARKER = "▁"
 # A word with the markers before it, or markers at the end of a text.
 MARKED_WORD = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+")
+# The same, but with Latin letters apart from the digits and signs that touch them.
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+BARE_WORD = re.compile(f"{MARKER}*(?:[{LATIN}]+|[^{MARKER}{LATIN}]+)|{MARKER}+")
 # Signs that normalising models change.
 PROBE = "  ﬁ Ａ\t½ é  \n x  "
 
@@ -32,7 +35,8 @@ class PieceBPE:
 
     No piece crosses from a word to the marker of the next one, so texts fall into marked words that are
     segmented on their own. A table holds every distinct marked word with its ids; texts take them from there by
-    position. Characters without a piece are spelled in bytes.
+    position. If no piece joins Latin letters with other signs either, as is usual, these are told apart, which
+    leaves far fewer distinct words. Characters without a piece are spelled in bytes.
     """
 
     def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: Sequence[int], specials: dict[int, str], end_id: int):
@@ -43,6 +47,8 @@ class PieceBPE:
         crossing = [piece for piece in pieces if re.search(f"[^{MARKER}]{MARKER}", piece)]
         if crossing:
             raise ValueError(f"pieces that cross into the next word are not supported: {crossing[:3]}")
+        joined = re.compile(f"[{LATIN}][^{MARKER}{LATIN}]|[^{MARKER}{LATIN}][{LATIN}]")
+        self.split = (MARKED_WORD if any(map(joined.search, pieces)) else BARE_WORD).findall
         rank = {score: i for i, score in enumerate(sorted({score for _, score in pieces.values()}, reverse=True))}
         self.ids = {piece: i for piece, (i, _) in pieces.items()}
         self.queue = MergeQueue({piece: rank[score] for piece, (_, score) in pieces.items()})
@@ -68,7 +74,7 @@ class PieceBPE:
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """The ids of every text, with the end id last."""
-        marked = [MARKED_WORD.findall(MARKER + text.replace(" ", MARKER)) if text else [] for text in texts]
+        marked = [self.split(MARKER + text.replace(" ", MARKER)) if text else [] for text in texts]
         found = look_up(marked, self.words, self.segment)
         for ids in found:
             ids.append(self.end_id)

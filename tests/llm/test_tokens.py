@@ -21,7 +21,7 @@ def model_path():
 def odd_texts():
     """Made-up texts of signs that pieces treat in a special way, nulls, and very long words and gaps."""
     rnd = random.Random(4)
-    signs = [*"  ▁▁ab\n\te<s/>0x1", "\x00", "中", "é", "😀", "ﬁ", "́", "　", "�"]
+    signs = [*"  ▁▁abé.,-”2\n\te<s/>0x1", "\x00", "中", "é", "😀", "ﬁ", "́", "　", "�"]
     texts = ["".join(rnd.choices(signs, k=rnd.randint(0, 40))) for _ in range(800)]
     return [*texts, None, "", " ", "again and again", "again and again", "ab" * 50_000, " " * 20_000 + "x", "中" * 9_000]
 
@@ -51,6 +51,13 @@ def test_models_with_crossing_pieces_are_refused():
         piece_bpe.PieceBPE({"a▁b": (0, 0.0)}, range(256), {}, 1)
 
 
+def test_pieces_of_letters_and_signs_keep_words_whole():
+    """Words and signs may only be told apart if no piece joins them."""
+    pieces = {"a": (300, -2.0), ".": (301, -3.0), "▁": (302, -4.0)}
+    assert piece_bpe.PieceBPE(pieces, range(256), {}, 1).encode(["a.a"]) == [[302, 300, 301, 300, 1]]
+    assert piece_bpe.PieceBPE(pieces | {"a.": (303, -1.0)}, range(256), {}, 1).encode(["a.a"]) == [[302, 303, 300, 1]]
+
+
 def test_full_word_table_keeps_results(model_path, monkeypatch):
     monkeypatch.setattr("dataloom.llm.byte_bpe.REMEMBERED", 3)
     library, model = SentencePieceProcessor(model_file=model_path), piece_bpe.load_model(model_path)
