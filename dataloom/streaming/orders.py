@@ -29,6 +29,10 @@ ORDER_EVENT_SCHEMA = "order_id string, user_id string, amount double, event_time
 DELAY_MINUTES = 10
 OUTPUT_SCHEMA = "order_id string, user_id string, amount double, event_time timestamp, event_date date"
 OUTPUT_COLUMNS = ["order_id", "user_id", "amount", "event_time", "event_date"]
+# Groups in which the stream of corrections remembers orders. A checkpoint goes with the number it was started with.
+ORDER_GROUPS = 256
+# Sorts remembered amounts before every delivery.
+BEFORE_ALL = -(1 << 63)
 
 
 # ---------------------------------------------------------------- Structured Streaming
@@ -137,15 +141,20 @@ def serve_orders(events: DataFrame, folder: str, state_partitions: int = 8) -> D
 
 
 def _amount_changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The changes that an order's new deliveries make to the amount in ``state``."""
-    rows = pd.concat(batches).sort_values(["arrived", "amount", "event"]).drop_duplicates("arrived", keep="last")
-    rows["old_amount"] = rows["amount"].shift()
+    """The changes that new deliveries make to the amounts in ``state``, for all orders of one group."""
+    rows = pd.concat(batches)
     if state.exists:
-        rows.iloc[0, rows.columns.get_loc("old_amount")] = state.get[0]
-    state.update((float(rows["amount"].iloc[-1]),))
-    rows = rows[rows["old_amount"].notna() & (rows["old_amount"] != rows["amount"])]
-    yield pd.DataFrame({"order_id": key[0], "arrived": rows["arrived"], "event": rows["event"], "old_amount": rows["old_amount"],
-                        "new_amount": rows["amount"]})
+        ids, amounts = state.get
+        known = pd.DataFrame({"order_id": ids, "arrived": BEFORE_ALL, "event": BEFORE_ALL, "amount": amounts})
+        rows = pd.concat([known[["order_id", "arrived", "event", "amount"]], rows[["order_id", "arrived", "event", "amount"]]])
+    rows["order"] = pd.factorize(rows["order_id"], use_na_sentinel=False)[0]
+    rows = rows.sort_values(["order", "arrived", "amount", "event"]).drop_duplicates(["order", "arrived"], keep="last")
+    last = rows.drop_duplicates("order", keep="last")
+    state.update((last["order_id"].tolist(), last["amount"].tolist()))
+    rows["old_amount"] = rows["amount"].shift()
+    rows = rows[(rows["order"] == rows["order"].shift()) & (rows["old_amount"] != rows["amount"])]
+    if len(rows):
+        yield rows[["order_id", "arrived", "event", "old_amount", "amount"]].rename(columns={"amount": "new_amount"})
 
 
 def amount_corrections(events: DataFrame) -> DataFrame:
@@ -154,12 +163,15 @@ def amount_corrections(events: DataFrame) -> DataFrame:
     Every delivery counts, however late, unless its amount is null or not a number; the first sets the amount. So an
     order's last amount is remembered for ever. Of deliveries that arrive at the same time, the largest amount counts.
     Triggers must follow the order of arrival, and deliveries of one moment come in one trigger.
+
+    Orders are remembered in groups, as a call of Python for each order would take most of the time.
     """
     counted = events.where(F.col("amount").isNotNull() & ~F.isnan("amount")).select(
-        "order_id", F.unix_micros("arrived_at").alias("arrived"), F.unix_micros("event_time").alias("event"), "amount")
-    changes = counted.groupBy("order_id").applyInPandasWithState(
-        _amount_changes, "order_id string, arrived bigint, event bigint, old_amount double, new_amount double", "amount double",
-        "append", GroupStateTimeout.NoTimeout)
+        "order_id", F.unix_micros("arrived_at").alias("arrived"), F.unix_micros("event_time").alias("event"), "amount",
+        F.pmod(F.xxhash64("order_id"), F.lit(ORDER_GROUPS)).alias("order_group"))
+    changes = counted.groupBy("order_group").applyInPandasWithState(
+        _amount_changes, "order_id string, arrived bigint, event bigint, old_amount double, new_amount double",
+        "order_ids array<string>, amounts array<double>", "append", GroupStateTimeout.NoTimeout)
     return changes.select("order_id", F.timestamp_micros("arrived").alias("corrected_at"), utc_date(F.timestamp_micros("event")).alias("event_date"),
                           "old_amount", "new_amount", (F.col("new_amount") - F.col("old_amount")).alias("change"))
 

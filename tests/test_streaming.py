@@ -138,3 +138,16 @@ def test_corrections_go_on_after_a_stop(spark, tmp_path):
     assert serve() == first  # nothing new has landed
     land("2", [("a", 200000, 5.0), ("b", 200000, float("nan")), ("b", 200001, 2.0), ("c", 200000, 4.0), ("c", 200001, None), ("A", 200000, 1.0)])
     assert serve() == sorted([*first, ("a", 200000, 7.0, 5.0, -2.0), ("A", 200000, 9.0, 1.0, -8.0)])
+
+
+def test_corrections_remember_orders_in_groups(spark, tmp_path):
+    """2,000 made-up orders, each delivered twice with another amount, take no more than a row of state for each group."""
+    spark.range(4000).selectExpr(
+        "concat('o', id % 2000) AS order_id", "'u' AS user_id", "double(id) AS amount", "timestamp_seconds(id) AS event_time",
+        "timestamp_seconds(id) AS arrived_at").coalesce(1).write.parquet(f"{tmp_path}/in")
+    changes = orders.amount_corrections(orders.stream_files(spark, f"{tmp_path}/in", orders.ORDER_EVENT_SCHEMA, "parquet"))
+    query = orders.start_parquet_sink(changes, f"{tmp_path}/out", f"{tmp_path}/checkpoint", (), {"availableNow": True})
+    query.awaitTermination()
+    assert max(p.stateOperators[0].numRowsTotal for p in query.recentProgress) <= orders.ORDER_GROUPS
+    found = spark.read.parquet(f"{tmp_path}/out")
+    assert found.count() == found.select("order_id").distinct().count() == found.where("change = 2000").count() == 2000
