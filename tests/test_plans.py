@@ -62,3 +62,7 @@ def test_bucketed_purchases_join_without_a_shuffle(spark, sf01):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan
     assert "Exchange hashpartitioning(custid" not in plan
+
+
+def test_wide_purchases_are_joined_once(spark, sf01):
+    assert "Join" not in plan_of(retail.customer_purchase_join(spark, sf01))
