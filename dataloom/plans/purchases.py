@@ -233,7 +233,7 @@ def purchase_bucketed_table(spark: SparkSession, base: str, buckets: int = 64) -
     """
     table_sinks.ensure_database(spark, DATABASE)
     name = f"{DATABASE}.purchase_bucketed"
-    table_sinks.write_bucketed(_distinct(spark, base), name, buckets, ["custid"], sort=True)
+    table_sinks.write_bucketed(distinct_purchases(_purchases(spark, base), spread=True), name, buckets, ["custid"], sort=True)
     return spark.table(name).select(*PURCHASE_COLUMNS)
 
 

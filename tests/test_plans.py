@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from dataloom.plans import logs, purchases, retail, sensors, staff
+from dataloom.plans.common import distinct_purchases
 
 
 def plan_of(df) -> str:
@@ -66,3 +67,8 @@ def test_bucketed_purchases_join_without_a_shuffle(spark, sf01):
 
 def test_wide_purchases_are_joined_once(spark, sf01):
     assert "Join" not in plan_of(retail.customer_purchase_join(spark, sf01))
+
+
+def test_purchases_meet_their_copies_before_they_are_compared(spark, sf01):
+    plan = plan_of(distinct_purchases(spark.read.parquet(f"{sf01}/purchases.parquet")))
+    assert 0 < plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning(txnid")
