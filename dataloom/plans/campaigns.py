@@ -19,11 +19,13 @@ SEGMENTS = 5
 STARTS = 5
 # Past months that the forecast learns from, each as if it were the month to forecast.
 PAST_MONTHS = 6
+# Months whose purchases count as recent.
+RECENT_MONTHS = 3
 
 
 def _dated(purchases: DataFrame, *cols: str) -> DataFrame:
     """Distinct purchases of known customers with a valid date, as ``day``."""
-    return distinct_purchases(purchases, "custid", "dt", *cols).withColumn("day", purchase_date()).where(
+    return distinct_purchases(purchases, "custid", "dt", *cols, spread=True).withColumn("day", purchase_date()).where(
         F.col("custid").isNotNull() & F.col("day").isNotNull())
 
 
@@ -81,13 +83,20 @@ def monthly_histories(purchases: DataFrame, month: str, past: int = PAST_MONTHS)
     """
     start = F.to_date(F.lit(f"{month}-01"))
     back = F.months_between(start, F.trunc("day", "month")).cast("int").alias("back")
-    monthly = _dated(purchases).select("custid", back).where("back >= 0").groupBy("custid", "back").agg(F.count(F.lit(1)).alias("n"))
-    seen = monthly.withColumn("ago", F.explode(F.sequence(F.lit(0), F.least(F.col("back"), F.lit(past)))))
-    earlier = F.col("back") > F.col("ago")
-    since = F.when(earlier, F.col("back") - F.col("ago"))
-    return seen.groupBy("custid", "ago").agg(
-        F.sum(F.when(earlier, F.col("n"))).alias("purchases"), F.sum(F.when(since <= 3, F.col("n")).otherwise(0)).alias("recent"),
-        F.min(since).alias("last"), F.max(since).alias("first"), F.max(~earlier).alias("active")).where("purchases > 0")
+    near = past + RECENT_MONTHS  # months back that are counted one by one
+    customers = _dated(purchases).select("custid", back).where("back >= 0").groupBy("custid").agg(
+        *[F.count_if(F.col("back") == m).alias(f"n{m}") for m in range(near + 1)], F.count(F.lit(1)).alias("n"),
+        F.min(F.when(F.col("back") > near, F.col("back"))).alias("far"), F.max("back").alias("oldest"))
+
+    def known(ago: int):
+        """The customer at the start of the month ``ago`` months back."""
+        until = F.col("n") - sum((F.col(f"n{m}") for m in range(ago + 1)), F.lit(0))
+        recent = sum((F.col(f"n{m}") for m in range(ago + 1, ago + RECENT_MONTHS + 1)), F.lit(0))
+        last = F.coalesce(*[F.when(F.col(f"n{m}") > 0, m - ago) for m in range(ago + 1, near + 1)], F.col("far") - ago)
+        return F.struct(F.lit(ago).alias("ago"), until.alias("purchases"), recent.alias("recent"), last.alias("last"),
+                        (F.col("oldest") - ago).alias("first"), (F.col(f"n{ago}") > 0).alias("active"))
+
+    return customers.select("custid", F.inline(F.array(*[known(ago) for ago in range(past + 1)]))).where("purchases > 0")
 
 
 def forecast_activity(purchases: DataFrame, month: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from dataloom.plans import logs, purchases, retail, sensors, staff
+from dataloom.plans import campaigns, logs, purchases, retail, sensors, staff
 from dataloom.plans.common import distinct_purchases
 
 
@@ -72,3 +72,8 @@ def test_wide_purchases_are_joined_once(spark, sf01):
 def test_purchases_meet_their_copies_before_they_are_compared(spark, sf01):
     plan = plan_of(distinct_purchases(spark.read.parquet(f"{sf01}/purchases.parquet")))
     assert 0 < plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning(txnid")
+
+
+def test_histories_keep_one_row_per_customer_until_the_end(spark, sf01):
+    plan = plan_of(campaigns.monthly_histories(spark.read.parquet(f"{sf01}/purchases.parquet"), "2024-12"))
+    assert 0 < plan.index("Generate") < plan.index("HashAggregate")
