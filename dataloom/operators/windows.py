purchase_prev_next: shuffle purchases once, and cut only busy customers into segments

Symptom: purchase_prev_next shuffled eleven times what it read.
Evidence: Over 2.8 million purchases (36 MB) it wrote 393 MB of shuffle data and read 458 MB. Copies were removed by transaction id, then the rows moved again by customer and day. Most days hold one purchase of a customer, so the table that joins the days was nearly as long as the purchases, and it moved twice.
Fix: A sketch of fixed size finds customers with over 10,000 purchases, and only these are cut into days. Purchases are shuffled once, by customer, and one sort both finds copies and puts purchases in order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 793 -> 401 s, shuffle 4.03 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.75 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 872 -> 303 MB; at 6 GB of input CPU 3176 -> 1722 s, shuffle 24.94 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 4.52 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 940 -> 336 MB; with hot keys, at 1 GB of input CPU 760 -> 524 s, shuffle 3.66 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.73 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 872 -> 304 MB.

@@ -8,7 +8,7 @@ built to survive a key that holds a large share of the rows:
   partitions.
 * ``neighbours`` finds the previous and next row of each row within a key by working inside
   small ordered segments of the key and stitching segment edges, so no single task has to
-  sort all rows of a hot key.
+  sort all rows of a hot key. ``busy_keys`` tells which keys need segments.
 """
 
 from __future__ import annotations
@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 from dataloom.session import shared_root
 
 
+# Rows of a key that one task can sort.
+SORTED_AT_ONCE = 10_000
+
+
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -108,35 +112,49 @@ def nth_highest(df: DataFrame, keys: Sequence[str], value: str, n: int) -> DataF
     return df.join(wanted, cond, "left_semi")
 
 
+def busy_keys(df: DataFrame, key: str) -> list:
+    """The values of ``key`` with more rows than one task should sort, at most the 1,000 busiest.
+
+    A sketch of fixed size estimates the counts, so use the result only to spread rows. In very large tables a
+    key that is left out holds less than a thousandth of all rows.
+    """
+    top = df.where(F.col(key).isNotNull()).select(F.col(key).alias("key")).agg(F.expr("approx_top_k(key, 1000, 5000)")).first()[0]
+    return [r["item"] for r in top if r["count"] > SORTED_AT_ONCE]
+
+
 def neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
-               segment: Sequence[Column], prev_out: str = "prev_value", next_out: str = "next_value") -> DataFrame:
+               segment: Sequence[Column] | str, prev_out: str = "prev_value", next_out: str = "next_value") -> DataFrame:
     """Previous and next ``value`` of each row within its key, in ascending ``order``.
 
     ``segment`` columns must never decrease along ``order`` (for example the date and a
     coarse id range); rows of a key are ordered inside each (key, segment) group, and each
     segment's first and last rows are stitched to the neighbouring segments by a window over
-    one summary row per segment. Adds ``prev_out`` and ``next_out`` (null where absent or
-    null) and the flags ``has_prev`` and ``has_next``. Keys must be non-null.
+    one summary row per segment. ``segment`` may also name a column that holds such columns as a
+    struct, or null in all rows of a key that is not cut; those rows need no stitching. Adds
+    ``prev_out`` and ``next_out`` (null where absent or null) and the flags ``has_prev`` and
+    ``has_next``. Rows with a null key are dropped.
     """
-    seg = F.struct(*[s.alias(f"_s{i}") for i, s in enumerate(segment)])
+    seg = F.col(segment) if isinstance(segment, str) else F.struct(*[s.alias(f"_s{i}") for i, s in enumerate(segment)])
     base = df.withColumn("_seg", seg)
+    for k in keys:
+        base = base.where(F.col(k).isNotNull())
     w_in = Window.partitionBy(*keys, "_seg").orderBy(*order)
-    boxed = F.struct(F.col(value).alias("v"))
-    local = base.withColumns({"_lp": F.lag(boxed).over(w_in), "_ln": F.lead(boxed).over(w_in)})
+    there = F.lit(True)
+    local = base.withColumns({"_pv": F.lag(value).over(w_in), "_nv": F.lead(value).over(w_in),
+                              "_lp": F.lag(there).over(w_in), "_ln": F.lead(there).over(w_in)})
     edge = F.struct(*[F.col(o) for o in order], F.col(value).alias("v"))
-    summary = base.groupBy(*keys, "_seg").agg(F.min(edge).alias("_first"), F.max(edge).alias("_last"))
+    summary = base.where(F.col("_seg").isNotNull()).groupBy(*keys, "_seg").agg(F.min(edge).alias("_first"), F.max(edge).alias("_last"))
     w_seg = Window.partitionBy(*keys).orderBy("_seg")
     stitched = summary.select(
         *keys, "_seg",
         F.lag(F.struct(F.col("_last.v").alias("v"))).over(w_seg).alias("_sp"),
         F.lead(F.struct(F.col("_first.v").alias("v"))).over(w_seg).alias("_sn"))
-    joined = local.join(stitched, [*keys, "_seg"], "inner")
-    prev_box = F.coalesce(F.col("_lp"), F.col("_sp"))
-    next_box = F.coalesce(F.col("_ln"), F.col("_sn"))
+    joined = local.join(stitched, [*keys, "_seg"], "left")
     return joined.select(
         *df.columns,
-        prev_box.getField("v").alias(prev_out), next_box.getField("v").alias(next_out),
-        prev_box.isNotNull().alias("has_prev"), next_box.isNotNull().alias("has_next"))
+        F.when(F.col("_lp"), F.col("_pv")).otherwise(F.col("_sp.v")).alias(prev_out),
+        F.when(F.col("_ln"), F.col("_nv")).otherwise(F.col("_sn.v")).alias(next_out),
+        F.coalesce("_lp", F.col("_sp").isNotNull()).alias("has_prev"), F.coalesce("_ln", F.col("_sn").isNotNull()).alias("has_next"))
 
 
 def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dataloom.functions.udfs import age_band
@@ -20,7 +22,7 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return load_table(spark, base, name)
 
 
-def distinct_purchases(purchases: DataFrame, *cols: str, spread: bool = False) -> DataFrame:
+def distinct_purchases(purchases: DataFrame, *cols: str, spread: bool = False, order: Sequence[str] = ()) -> DataFrame:
     """One row per txnid, optionally projected to ``txnid`` and ``cols`` first.
 
     Rows sharing a txnid are exact copies, so the distinct rows of any projection that keeps
@@ -29,9 +31,14 @@ def distinct_purchases(purchases: DataFrame, *cols: str, spread: bool = False) -
     so comparing them within each file split first would hold nearly the whole split in memory.
     ``spread`` uses every shuffle partition, where adaptive execution would merge them into few by
     their compressed size; tasks then hold fewer rows, for jobs that keep much of each row in memory.
+    ``order`` is for purchases that the caller has repartitioned by the first of these columns: copies are then
+    found by sorting in this order, which a window in the next step can use, too.
     """
     if cols:
         purchases = purchases.select("txnid", *[c for c in cols if c != "txnid"])
+    if order:
+        same = Window.partitionBy(*order, *[c for c in purchases.columns if c not in order]).orderBy("txnid")
+        return purchases.withColumn("_copy", F.row_number().over(same)).where("_copy = 1").drop("_copy")
     if spread:
         partitions = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return purchases.repartition(partitions, "txnid").distinct()
@@ -43,10 +50,13 @@ def purchase_date(dt: Column | None = None) -> Column:
     return F.try_to_date(F.col("dt") if dt is None else dt, PURCHASE_DATE_FORMAT)
 
 
-def dated_purchases(purchases: DataFrame, *cols: str) -> DataFrame:
+def dated_purchases(purchases: DataFrame, *cols: str, order: Sequence[str] = ()) -> DataFrame:
     """Distinct purchases with a valid date (as ``purchase_date``), projected like
-    ``distinct_purchases`` (``dt`` is always kept)."""
+    ``distinct_purchases`` (``dt`` is always kept). ``order``, as there, may hold ``purchase_date``."""
     keep = ("dt", *cols) if cols else ()
+    if order:
+        dated = purchases.withColumn("purchase_date", purchase_date()).where(F.col("purchase_date").isNotNull())
+        return distinct_purchases(dated, "purchase_date", *keep, order=order)
     return (distinct_purchases(purchases, *keep).withColumn("purchase_date", purchase_date())
             .where(F.col("purchase_date").isNotNull()))
 

@@ -4,7 +4,7 @@ top-n and per-customer sequences over the retail transaction table.
 Rows sharing a ``txnid`` are copies, so most jobs first reduce the table to one row per
 ``txnid``. Per-customer sequences are built to cope with a customer holding a large share of
 all purchases: first and second purchases come from a partial top-n, and previous / next
-amounts are stitched from small date segments of each customer.
+amounts of a busy customer are stitched from small date segments.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dataloom.functions.dates import date_bounds, date_parts
 from dataloom.operators import aggregates, quality, rules
 from dataloom.operators.ordering import top_k
-from dataloom.operators.windows import (neighbours, nth_highest, parallel_ranks, sequence_number,
+from dataloom.operators.windows import (busy_keys, neighbours, nth_highest, parallel_ranks, sequence_number,
                                         top_n_per_group, trend_label)
 from dataloom.plans.common import (DATED_PURCHASES_SQL, DISTINCT_PURCHASES_SQL, dated_purchases,
                                    distinct_purchases, purchase_date, table, with_ctes)
@@ -379,6 +379,21 @@ def _segments():
     return [F.col("purchase_date"), F.floor(F.col("txnid") / F.lit(TXN_SEGMENT_WIDTH))]
 
 
+def _customer_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Dated purchases of known customers, each customer's together, with the ``segment`` of a busy customer's.
+
+    Copies of a purchase have the same customer and segment, so one shuffle and one sort serve to find them and to
+    put purchases in order.
+    """
+    purchases = _purchases(spark, base).withColumn("purchase_date", purchase_date())
+    busy = busy_keys(purchases, "custid")
+    together = ["custid", "segment"] if busy else ["custid"]
+    segment = F.when(F.col("custid").isin(busy), F.struct(*_segments())).alias("segment")
+    placed = purchases.select("txnid", "dt", "custid", "amt", segment).repartition(*together)
+    return dated_purchases(placed, "custid", "amt", "segment", order=["custid", "segment", "purchase_date", "txnid"]).where(
+        F.col("custid").isNotNull())
+
+
 def customer_first_last_purchase(spark: SparkSession, base: str) -> DataFrame:
     """Per customer: purchase count, first and second purchase, and last purchase by date."""
     df = _customer_dated(spark, base).select("custid", "txnid", "purchase_date")
@@ -409,8 +424,8 @@ GROUP BY custid
 
 def purchase_prev_next(spark: SparkSession, base: str) -> DataFrame:
     """Each purchase with the customer's previous and next amounts in date order (0 at the ends)."""
-    df = _customer_dated(spark, base).select("txnid", "custid", "purchase_date", "amt")
-    n = neighbours(df, ["custid"], ["purchase_date", "txnid"], "amt", _segments(), "prior_amt", "next_amt")
+    df = _customer_sequences(spark, base).select("txnid", "custid", "purchase_date", "amt", "segment")
+    n = neighbours(df, ["custid"], ["purchase_date", "txnid"], "amt", "segment", "prior_amt", "next_amt")
     return n.select("txnid", "custid", "purchase_date", "amt",
                     F.when(F.col("has_prev"), F.col("prior_amt")).otherwise(F.lit(0.0)).alias("prior_amt"),
                     F.when(F.col("has_next"), F.col("next_amt")).otherwise(F.lit(0.0)).alias("next_amt"))

@@ -161,6 +161,23 @@ def test_neighbours_match_lag_and_lead(spark):
     assert a == b
 
 
+def test_neighbours_cut_only_keys_with_segments(spark):
+    """Key 1 is cut, key 2 is not, and null keys have no neighbours."""
+    rows = [(k, i, None if i % 7 == 0 else float(i)) for k in (1, 2, None) for i in range(40)]
+    df = spark.createDataFrame(rows, "k int, id int, v double").withColumn("part", F.when(F.col("k") == 1, F.struct(F.floor(F.col("id") / 6))))
+    got = windows.neighbours(df, ["k"], ["id"], "v", "part")
+    value = {(k, i): v for k, i, v in rows if k}
+    assert sorted((r["k"], r["id"], r["prev_value"], r["next_value"], r["has_prev"], r["has_next"]) for r in got.collect()) == [
+        (k, i, value.get((k, i - 1)), value.get((k, i + 1)), i > 0, i < 39) for k, i in sorted(value)]
+
+
+def test_busy_keys_have_many_rows(spark, monkeypatch):
+    monkeypatch.setattr(windows, "SORTED_AT_ONCE", 50)
+    df = spark.createDataFrame([(k,) for k in [7] * 60 + [8] * 50 + [None] * 70 + list(range(100, 200))], "custid bigint")
+    assert windows.busy_keys(df, "custid") == [7]
+    assert windows.busy_keys(df.limit(0), "custid") == []
+
+
 def test_sequence_number_is_gap_free_and_ordered(spark):
     """Ids above 1e12 whose neighbours a double could not tell apart next to a date, and many undated rows."""
     rnd = random.Random(3)

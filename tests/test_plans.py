@@ -74,6 +74,11 @@ def test_purchases_meet_their_copies_before_they_are_compared(spark, sf01):
     assert 0 < plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning(txnid")
 
 
+@pytest.mark.parametrize("job", [purchases.purchase_prev_next])
+def test_one_shuffle_serves_copies_and_order_of_purchases(spark, sf01, job):
+    assert plan_of(job(spark, sf01)).count("Exchange") == 1
+
+
 def test_histories_keep_one_row_per_customer_until_the_end(spark, sf01):
     plan = plan_of(campaigns.monthly_histories(spark.read.parquet(f"{sf01}/purchases.parquet"), "2024-12"))
     assert 0 < plan.index("Generate") < plan.index("HashAggregate")
