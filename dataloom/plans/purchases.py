purchase_trend_summary: take each customer's purchases in order from one shuffle

Symptom: purchase_trend_summary shuffled ten times what it read.
Evidence: Over 2.8 million purchases (36 MB) it wrote 347 MB of shuffle data and read 412 MB. Every customer was cut into days that were joined again, though only busy customers need that.
Fix: Trends start from the purchases that purchase_prev_next uses: shuffled once, by customer, with only busy customers cut. purchase_trend gains the same way; it was not measured by itself.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 722 -> 432 s, shuffle 3.59 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.75 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 872 -> 387 MB; at 6 GB of input CPU 3037 -> 1448 s, shuffle 22.43 -> 5.33 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 4.52 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 940 -> 436 MB; with hot keys, at 1 GB of input CPU 698 -> 459 s, shuffle 3.25 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.73 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 872 -> 388 MB.

@@ -442,8 +442,8 @@ WINDOW w AS (PARTITION BY custid ORDER BY purchase_date, txnid)
 
 
 def _trended(spark: SparkSession, base: str) -> DataFrame:
-    df = _customer_dated(spark, base).select("txnid", "custid", "purchase_date", "amt")
-    n = neighbours(df, ["custid"], ["purchase_date", "txnid"], "amt", _segments(), "_prev", "_next")
+    df = _customer_sequences(spark, base).select("txnid", "custid", "purchase_date", "amt", "segment")
+    n = neighbours(df, ["custid"], ["purchase_date", "txnid"], "amt", "segment", "_prev", "_next")
     return n.select("txnid", "custid", "purchase_date", "amt",
                     trend_label(F.col("amt"), F.col("_prev"), F.col("has_prev")).alias("trend"))
 

@@ -74,7 +74,7 @@ def test_purchases_meet_their_copies_before_they_are_compared(spark, sf01):
     assert 0 < plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning(txnid")
 
 
-@pytest.mark.parametrize("job", [purchases.purchase_prev_next])
+@pytest.mark.parametrize("job", [purchases.purchase_prev_next, purchases.purchase_trend_summary])
 def test_one_shuffle_serves_copies_and_order_of_purchases(spark, sf01, job):
     assert plan_of(job(spark, sf01)).count("Exchange") == 1
 
