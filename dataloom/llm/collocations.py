@@ -1,7 +1,8 @@
 """Phrases whose words occur together more often than their parts suggest.
 
 Counts come as stripes: each prefix of a phrase keys a counter of the words that follow it. Tasks fill stripes for the
-texts that they read, and merging adds them up word by word. Prefixes grow by a word at a time, and a phrase is only
+texts that they read, and merging adds them up word by word. A stripe's words travel as one text with spaces between
+them, as an array of short strings takes about twice the room. Prefixes grow by a word at a time, and a phrase is only
 counted where both phrases of one word less in it are frequent, as it can't be more frequent than they are.
 """
 
@@ -86,9 +87,10 @@ def _stripes(lang: str, vocabulary: Vocabulary, words: np.ndarray, length: int,
     starts = np.flatnonzero(np.diff(stripe, prepend=-1))
     stripe = stripe[starts]
     offsets = pa.array(np.append(starts, len(pairs)), pa.int32())
+    words_of = pc.binary_join(pa.ListArray.from_arrays(offsets, names.take(pa.array(following))), " ")
     yield pa.RecordBatch.from_arrays(
         [pa.array([lang] * len(stripe)), text.take(pa.array(stripe // PARTS)), pa.array(stripe % PARTS, pa.int32()),
-         pa.ListArray.from_arrays(offsets, names.take(pa.array(following))), pa.ListArray.from_arrays(offsets, pa.array(n, pa.int64()))],
+         words_of, pa.ListArray.from_arrays(offsets, pa.array(n, pa.int32()))],
         ["lang", "prefix", "part", "words", "counts"])
 
 
@@ -123,9 +125,10 @@ def _merged(docs: DataFrame, length: int, marks: np.ndarray | None, busy: dict[s
                     gathered = 0
         yield from stripes()
 
-    stripes = docs.mapInArrow(count, "lang string, prefix string, part int, words array<string>, counts array<bigint>")
+    stripes = docs.mapInArrow(count, "lang string, prefix string, part int, words string, counts array<int>")
     keys = ["lang", "prefix", "part"]
-    entries = stripes.repartition(*keys).select(*keys, F.explode(F.arrays_zip("words", "counts")).alias("entry"))
+    together = stripes.repartition(*keys).select(*keys, F.split("words", " ").alias("words"), "counts")
+    entries = together.select(*keys, F.explode(F.arrays_zip("words", "counts")).alias("entry"))
     # both sums find their rows together already
     sums = entries.groupBy(*keys, F.col("entry.words").alias("word")).agg(F.sum("entry.counts").alias("n"))
     kept = F.when(F.col("n") >= least, F.col("word")).alias("word")

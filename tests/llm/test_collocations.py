@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from dataloom.llm import collocations, queries
 
 
@@ -65,6 +67,13 @@ def test_small_steps_and_few_marks_change_nothing():
     assert found == [n for a in wanted for n in a] and whole == steps
 
 
+def test_following_words_travel_as_one_text():
+    vocabulary = collocations.Vocabulary({b".": 0})
+    words = np.concatenate(list(collocations._words("a é a b a é. a".encode(), vocabulary)))
+    stripes = [s for b in collocations._stripes("fr", vocabulary, words, 1, np.full(collocations.MARKS >> 3, 255, np.uint8), []) for s in b.to_pylist()]
+    assert [(s["prefix"], s["words"], s["counts"]) for s in stripes] == [("a", "é b", [2, 1]), ("é", "a", [1]), ("b", "a", [1])]
+
+
 def test_report_on_documents(spark, sf01):
     rows = spark.read.parquet(f"{sf01}/documents.parquet").select("text", "lang").collect()
     found = queries.collocation_report(spark, sf01)
